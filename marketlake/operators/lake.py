@@ -190,3 +190,39 @@ def customer_state_daily_orders(
             F.sum("payment_total").alias("gmv"),
         )
     )
+
+
+def family_reconciliation(
+    lake_daily: DataFrame, serving_sales: DataFrame, snapshot_sales: DataFrame
+) -> DataFrame:
+    """Daily orders and GMV of the three families side by side, per date.
+
+    Inputs are the three daily sales tables (lake, serving, snapshot); values
+    are copied, and a family without a row for a date shows NULL. Each input
+    holds one row per day, so the joins are one-to-one on the date.
+    """
+    lk = lake_daily.where(F.col("purchase_date").isNotNull()).select(
+        F.col("purchase_date").alias("date"),
+        F.col("orders").alias("lake_orders"),
+        F.col("gmv").alias("lake_gmv"),
+    )
+    sv = serving_sales.select(
+        F.col("date_key").alias("date"),
+        F.col("orders").alias("serving_orders"),
+        F.col("gmv").alias("serving_gmv"),
+    )
+    sn = snapshot_sales.where(F.col("date").isNotNull()).select(
+        "date",
+        F.col("orders_cnt").alias("snapshot_orders"),
+        F.col("gmv").alias("snapshot_gmv"),
+    )
+    dates = lk.select("date").union(sv.select("date")).union(sn.select("date")).distinct()
+    return (
+        dates.join(lk, "date", "left")
+        .join(sv, "date", "left")
+        .join(sn, "date", "left")
+        .select(
+            "date", "lake_orders", "lake_gmv", "serving_orders", "serving_gmv",
+            "snapshot_orders", "snapshot_gmv",
+        )
+    )

@@ -13,27 +13,55 @@ from typing import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import silver, star
-from marketlake.sources.raw import Sources
+from marketlake.sources.raw import Sources, source_exists
+
+
+class SilverTables:
+    """Silver tables of one folder (``<silver_dir>/<table>``), by table name."""
+
+    def __init__(self, spark: SparkSession, silver_dir: str):
+        self.spark = spark
+        self.silver_dir = silver_dir
+
+    def path(self, table: str) -> str:
+        return f"{self.silver_dir.rstrip('/')}/{table}"
+
+    def __getitem__(self, table: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(table))
+
+    def exists(self, table: str) -> bool:
+        return source_exists(self.spark, self.path(table))
 
 
 class Model:
     """Silver and gold DataFrames derived from raw tables."""
 
-    def __init__(self, raw: Mapping[str, DataFrame] | Sources):
+    def __init__(self, raw: Mapping[str, DataFrame] | Sources, typed: bool = False):
+        """``raw`` maps source names to DataFrames; ``typed`` says they are
+        already silver (times parsed), as the silver tables are."""
         self.raw = raw
+        self.typed = typed
 
     @classmethod
     def from_folder(cls, spark: SparkSession, source_dir: str, fmt: str = "parquet"):
+        """Raw exports, one ``<table>.<fmt>`` per source, in ``source_dir``."""
         return cls(Sources(spark, source_dir, fmt))
 
+    @classmethod
+    def from_silver(cls, spark: SparkSession, silver_dir: str):
+        """Silver tables as :func:`~marketlake.plans.jobs.silver_ingest` writes them."""
+        return cls(SilverTables(spark, silver_dir), typed=True)
+
     # silver
     @cached_property
     def orders(self) -> DataFrame:
-        return silver.silver_orders(self.raw["purchase_orders"])
+        raw = self.raw["purchase_orders"]
+        return raw if self.typed else silver.silver_orders(raw)
 
     @cached_property
     def reviews(self) -> DataFrame:
-        return silver.silver_reviews(self.raw["order_reviews"])
+        raw = self.raw["order_reviews"]
+        return raw if self.typed else silver.silver_reviews(raw)
 
     @cached_property
     def items(self) -> DataFrame:

@@ -179,4 +179,15 @@ def snapshot_review_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return snapshot.snapshot_review_kpis(_m(spark, source_dir).reviews)
 
 
+def family_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _m(spark, source_dir)
+    return lake.family_reconciliation(
+        lake.lake_daily_orders(m.fact_orders),
+        serving.serving_daily_sales(
+            m.fact_orders, m.fact_items, serving.purchase_days(m.fact_orders)
+        ),
+        snapshot.snapshot_daily_sales(m.orders, m.items, m.payments),
+    )
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "Model", "lake", "serving", "silver", "snapshot", "star", "annotations"}]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.schemas import ddl
+from marketlake.sources.raw import source_exists
 
 _NAME = re.compile(r"\A[A-Za-z_][A-Za-z0-9_]*\Z")
 
@@ -38,13 +39,14 @@ def parquet_overwrite(df: DataFrame, path: str) -> None:
 def partitioned_write(df: DataFrame, path: str, key: str) -> None:
     """Replace the whole table at ``path``, one folder per ``key`` value.
 
-    Rows are hash-partitioned by the key first, so each folder gets one file
-    written by one task and days are written in parallel. Meant for tables
-    with few rows per key (daily metrics); a NULL key lands in Spark's default
-    partition folder and reads back as NULL.
+    Rows are hash-partitioned by the key into as many tasks as the cluster
+    runs at once (an explicit count, so adaptive execution keeps it), so each
+    folder gets one file and folders are written in parallel. Meant for
+    tables with few rows per key (daily metrics); a NULL key lands in Spark's
+    default partition folder and reads back as NULL.
     """
     (
-        df.repartition(key)
+        df.repartition(_parallelism(df.sparkSession), key)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(key)
@@ -93,13 +95,25 @@ def row_counts(spark: SparkSession, tables: list[tuple[str, DataFrame]]) -> Data
     return out if out is not None else spark.createDataFrame([], schema)
 
 
+PERIOD = "month_key"
+
+
+def with_period(df: DataFrame, key: str = "date_key") -> DataFrame:
+    """Add the storage partition column: the first day of ``key``'s month."""
+    return df.withColumn(PERIOD, F.trunc(F.col(key), "MM"))
+
+
 class TableStore:
     """Catalog tables of one namespace, stored as Parquet under one root folder.
 
     Tables are registered in Spark's catalog (``database.table``) over an
     explicit location, so they survive the session: a later run re-registers
-    them and recovers their partitions. Keyed metric tables are partitioned by
-    their date key, which lets one day be replaced without touching the rest.
+    them and recovers their partitions.
+
+    Keyed daily tables are stored partitioned by month (``month_key``): a
+    daily metric table holds one row per day (or per day and seller), so a
+    folder per day would mean thousands of tiny files, while a month folder
+    stays a healthy size and still bounds what a one-day refresh rewrites.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str):
@@ -119,36 +133,42 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
-    def ensure(self, table: str, schema: T.StructType, partition_by: str | None) -> None:
+    def ensure(self, table: str, schema: T.StructType, partitioned: bool) -> None:
         """Create the table if absent; recover partitions written earlier."""
-        part = f" PARTITIONED BY ({_ident(partition_by)})" if partition_by else ""
+        cols = ddl(schema) + (f", {_ident(PERIOD)} date" if partitioned else "")
+        part = f" PARTITIONED BY ({_ident(PERIOD)})" if partitioned else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({ddl(schema)}) "
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({cols}) "
             f"USING parquet{part} LOCATION {_sql_str(self.location(table))}"
         )
-        if partition_by:
-            self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
+        if partitioned:
+            self._recover(table)
 
-    def _reregister(self, table: str, schema: T.StructType, partition_by: str | None):
-        # External table: dropping the catalog entry keeps the files.
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        self.ensure(table, schema, partition_by)
+    def _recover(self, table: str) -> None:
+        if source_exists(self.spark, self.location(table)):
+            self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
 
     def read(self, table: str, schema: T.StructType) -> DataFrame:
-        """The table's rows, read by location with the declared column types."""
-        return partitioned_scan(self.spark, self.location(table), schema)
+        """The table's rows, read by location, in the declared columns and types."""
+        df = self.spark.read.parquet(self.location(table))
+        return df.select(*(F.col(f.name).cast(f.dataType) for f in schema.fields))
 
     def replace_all(
-        self, table: str, df: DataFrame, schema: T.StructType, partition_by: str | None
+        self, table: str, df: DataFrame, schema: T.StructType, key: str | None = "date_key"
     ) -> None:
         """Replace the whole table, so keys that no longer occur vanish."""
-        self.ensure(table, schema, partition_by)
         data = df.select(*(F.col(f.name).cast(f.dataType) for f in schema.fields))
-        if partition_by:
-            partitioned_write(data, self.location(table), partition_by)
-        else:
+        if key is None:
+            self.ensure(table, schema, False)
             parquet_overwrite(data, self.location(table))
-        self._reregister(table, schema, partition_by)
+            self.spark.sql(f"REFRESH TABLE {self.name(table)}")
+            return
+        self.ensure(table, schema, True)
+        partitioned_write(with_period(data, key), self.location(table), PERIOD)
+        # External table: dropping the catalog entry keeps the files, and
+        # re-creating it lists exactly the partitions now on disk.
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        self.ensure(table, schema, True)
 
     def replace_days(
         self,
@@ -158,38 +178,49 @@ class TableStore:
         days: list,
         key: str = "date_key",
     ) -> None:
-        """Replace exactly the partitions of ``days`` with the rows of ``df``.
-
-        Days with new rows are swapped in by a dynamic partition overwrite;
-        requested days without rows are cleared by a static partition
-        overwrite, so an emptied day disappears. Other days are untouched.
-        ``days`` is the caller's (small) list of dates.
+        """Replace exactly the rows of ``days`` with the rows of ``df`` for them.
+
+        Only the months holding those days are rewritten: their other days'
+        rows are read back, merged with the new rows and checkpointed (which
+        cuts the plan's dependence on the files about to be replaced), then
+        swapped in by a dynamic partition overwrite. A month left without
+        rows is cleared by a static partition overwrite, so an emptied day
+        disappears. Days outside ``days`` keep their rows unchanged.
+        ``days`` is the caller's list of dates, so its size is known.
         """
-        self.ensure(table, schema, key)
-        data = df.select(*(F.col(f.name).cast(f.dataType) for f in schema.fields))
-        data = data.where(F.col(key).isin([str(d) for d in days])).cache()
-        try:
-            (
-                data.repartition(key)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(key)
-                .parquet(self.location(table))
+        wanted = sorted({str(d) for d in days})
+        months = sorted({d[:7] + "-01" for d in wanted})
+        self.ensure(table, schema, True)
+        cols = [F.col(f.name).cast(f.dataType) for f in schema.fields]
+        new = df.select(*cols).where(F.col(key).isin(wanted))
+        if source_exists(self.spark, self.location(table)):
+            kept = (
+                self.spark.read.parquet(self.location(table))
+                .where(F.col(PERIOD).isin(months) & ~F.col(key).isin(wanted))
+                .select(*cols)
             )
-            written = {
-                str(r[0]) for r in data.select(key).distinct().collect()
-            }
-        finally:
-            data.unpersist()
+            new = kept.unionByName(new)
+        merged = with_period(new, key).checkpoint()
+        (
+            merged.repartition(max(1, min(len(months), _parallelism(self.spark))), PERIOD)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(PERIOD)
+            .parquet(self.location(table))
+        )
+        present = {str(r[0]) for r in merged.select(PERIOD).distinct().collect()}
+        self._recover(table)
         no_rows = ", ".join(
             f"CAST(NULL AS {f.dataType.simpleString()}) AS {_ident(f.name)}"
             for f in schema.fields
-            if f.name != key
         )
-        self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
-        for d in sorted({str(d) for d in days} - written):
+        for m in sorted(set(months) - present):
             self.spark.sql(
                 f"INSERT OVERWRITE TABLE {self.name(table)} "
-                f"PARTITION ({_ident(key)} = DATE {_sql_str(d)}) "
+                f"PARTITION ({_ident(PERIOD)} = DATE {_sql_str(m)}) "
                 f"SELECT {no_rows} WHERE 1 = 0"
             )
+
+
+def _parallelism(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
