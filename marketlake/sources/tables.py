@@ -149,9 +149,14 @@ class TableStore:
             self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
 
     def read(self, table: str, schema: T.StructType) -> DataFrame:
-        """The table's rows, read by location, in the declared columns and types."""
-        df = self.spark.read.parquet(self.location(table))
-        return df.select(*(F.col(f.name).cast(f.dataType) for f in schema.fields))
+        """The table's rows, read by location, in the declared columns and types.
+
+        A table that holds no rows yet (or has no folder) reads as empty.
+        """
+        if not source_exists(self.spark, self.location(table)):
+            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.schema(schema).parquet(self.location(table))
+        return df.select(*(f.name for f in schema.fields))
 
     def replace_all(
         self, table: str, df: DataFrame, schema: T.StructType, key: str | None = "date_key"
