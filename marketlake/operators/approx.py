@@ -1,10 +1,15 @@
 """Approximate aggregates for dashboards over very large order tables.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) and the
-median uses its quantile sketch (``percentile_approx``). Both are mergeable
-partial aggregates: each task builds a small fixed-size sketch and only the
-sketches are shuffled, so a day or region holding a third of all rows costs
-no more than any other group and nothing is ever collected per group.
+Distinct counts use Spark's built-in DataSketches HLL sketch
+(``hll_sketch_agg``): it keeps an exact list of hashed coupons while a group
+is small and turns into a fixed-size HLL array (2^lgK registers) once it is
+large, so small days are counted exactly and large ones within about
+1.04 / sqrt(2^lgK). (Spark's ``approx_count_distinct`` has no exact small
+mode, and a collision can turn 5 buyers into 4, a 20% error.) The median
+uses Spark's quantile sketch (``percentile_approx``). All are mergeable
+partial aggregates: each task builds small sketches and only sketches are
+shuffled, so a day or region holding a third of all rows costs no more than
+any other group and nothing is ever collected per group.
 """
 
 from __future__ import annotations
@@ -14,23 +19,26 @@ from pyspark.sql import functions as F
 
 from marketlake.plans.model import Model
 
-# Relative standard deviation of the distinct-count sketches: 1% keeps every
-# estimate well inside a 5% error bound (five standard deviations).
-DISTINCT_RSD = 0.01
+# Sketch size of the distinct counts: 2^14 registers give a relative standard
+# error of about 0.8%, so a 5% bound is six standard errors away.
+DISTINCT_LG_K = 14
 # Quantile sketch accuracy: the rank error is at most n / ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_daily_active_customers(fact_orders: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(c: str, lg_k: int = DISTINCT_LG_K):
+    """Estimated number of distinct non-NULL values of ``c`` in a group."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
+
+
+def approx_daily_active_customers(
+    fact_orders: DataFrame, lg_k: int = DISTINCT_LG_K
+) -> DataFrame:
     """Estimated distinct non-NULL buyers per non-NULL purchase day."""
     return (
         fact_orders.where(F.col("purchase_date").isNotNull())
         .groupBy("purchase_date")
-        .agg(
-            F.approx_count_distinct("customer_id", rsd)
-            .cast("double")
-            .alias("approx_active_customers")
-        )
+        .agg(approx_distinct("customer_id", lg_k).alias("approx_active_customers"))
     )
 
 
@@ -69,7 +77,7 @@ def top_sellers(items: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 
 def approx_buyers_by_state(
-    fact_orders: DataFrame, customers: DataFrame, rsd: float = DISTINCT_RSD
+    fact_orders: DataFrame, customers: DataFrame, lg_k: int = DISTINCT_LG_K
 ) -> DataFrame:
     """Estimated distinct persons with orders, per buyer state (NULL state included).
 
@@ -87,9 +95,7 @@ def approx_buyers_by_state(
         "customer_unique_id", "state"
     ).unionByName(unknown)
     return rows.groupBy("state").agg(
-        F.approx_count_distinct("customer_unique_id", rsd)
-        .cast("double")
-        .alias("approx_persons")
+        approx_distinct("customer_unique_id", lg_k).alias("approx_persons")
     )
 
 
