@@ -1,9 +1,12 @@
 """Serving family: keyed daily tables, computed for a requested set of days.
 
-``days`` is a one-column DataFrame of dates (``date_key``). Each metric is
-computed for all requested days in one set-based job and then left-joined
-*from* ``days``, so a requested day without input still gets its row of
-zeros or NULLs where the definition asks for one.
+``days`` is a one-column DataFrame of dates (``date_key``), or None for
+every purchase day of the facts. Each metric is computed for all requested
+days in one set-based job and then left-joined *from* ``days``, so a
+requested day without input still gets its row of zeros or NULLs where the
+definition asks for one. With ``days=None`` the facts define the days, so
+neither the restriction nor the left join (nor a second scan of the orders
+to list the days) is needed.
 
 Scale notes:
 
@@ -45,14 +48,19 @@ def days_frame(spark: SparkSession, days) -> DataFrame:
     )
 
 
-def _facts_on_days(fact_orders: DataFrame, days: DataFrame) -> DataFrame:
+def _facts_on_days(fact_orders: DataFrame, days: DataFrame | None) -> DataFrame:
     fo = fact_orders.where(F.col("purchase_date").isNotNull()).withColumnRenamed(
         "purchase_date", "date_key"
     )
-    return fo.join(days, "date_key", "left_semi")
+    return fo if days is None else fo.join(days, "date_key", "left_semi")
 
 
-def _order_copies(fact_orders: DataFrame, days: DataFrame) -> DataFrame:
+def _from_days(days: DataFrame | None, agg: DataFrame) -> DataFrame:
+    """Every requested day with its aggregate (the aggregate alone for all days)."""
+    return agg if days is None else days.join(agg, "date_key", "left")
+
+
+def _order_copies(fact_orders: DataFrame, days: DataFrame | None) -> DataFrame:
     """Fact rows per (order, day): how many times each order row was sent."""
     return (
         _facts_on_days(fact_orders, days)
@@ -62,7 +70,7 @@ def _order_copies(fact_orders: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def serving_daily_sales(
-    fact_orders: DataFrame, fact_items: DataFrame, days: DataFrame
+    fact_orders: DataFrame, fact_items: DataFrame, days: DataFrame | None = None
 ) -> DataFrame:
     """Per requested day with orders: orders, item pairs, item GMV, freight, AOV.
 
@@ -90,7 +98,7 @@ def serving_daily_sales(
     )
 
 
-def serving_delivery_kpis(fact_orders: DataFrame, days: DataFrame) -> DataFrame:
+def serving_delivery_kpis(fact_orders: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Per requested day: on-time rate, mean whole days late, late order count.
 
     Lag is 0 when either date is missing, so undelivered orders pull the mean
@@ -112,7 +120,7 @@ def serving_delivery_kpis(fact_orders: DataFrame, days: DataFrame) -> DataFrame:
             F.count_if(F.col("lag") > 0).alias("late_orders"),
         )
     )
-    return days.join(agg, "date_key", "left").select(
+    return _from_days(days, agg).select(
         "date_key",
         F.coalesce(ratio_or_zero("on_time", "n"), F.lit(0.0)).alias("on_time_rate"),
         F.col("avg_delivery_lag_days").cast("double"),
@@ -161,13 +169,13 @@ def buyer_day_ranks(buyer_days: DataFrame, buyer: str) -> DataFrame:
     )
 
 
-def _daily_new_and_repeat(ranked: DataFrame, buyer: str, days: DataFrame) -> DataFrame:
+def _daily_new_and_repeat(ranked: DataFrame, buyer: str, days: DataFrame | None) -> DataFrame:
     agg = ranked.groupBy("date_key").agg(
         F.count_if(F.col("is_new")).alias("new_customers"),
         F.count_if(~F.col("is_new")).alias("repeat_customers"),
         F.count(buyer).alias("buyers"),
     )
-    return days.join(agg, "date_key", "left").select(
+    return _from_days(days, agg).select(
         "date_key",
         "new_customers",
         "repeat_customers",
@@ -178,7 +186,7 @@ def _daily_new_and_repeat(ranked: DataFrame, buyer: str, days: DataFrame) -> Dat
 
 
 def serving_daily_customer(
-    fact_orders: DataFrame, days: DataFrame, buyer: str = "customer_id"
+    fact_orders: DataFrame, days: DataFrame | None = None, buyer: str = "customer_id"
 ) -> DataFrame:
     """Per requested day: new buyers (first purchase day) and repeat buyers.
 
@@ -190,12 +198,14 @@ def serving_daily_customer(
     dated = fact_orders.where(F.col("purchase_date").isNotNull()).select(
         F.col(buyer), F.col("purchase_date").alias("date_key")
     )
-    ranked = buyer_day_ranks(dated, buyer).join(days, "date_key", "left_semi")
+    ranked = buyer_day_ranks(dated, buyer)
+    if days is not None:
+        ranked = ranked.join(days, "date_key", "left_semi")
     return _daily_new_and_repeat(ranked, buyer, days)
 
 
 def person_daily_customer(
-    fact_orders: DataFrame, customers: DataFrame, days: DataFrame
+    fact_orders: DataFrame, customers: DataFrame, days: DataFrame | None = None
 ) -> DataFrame:
     """As :func:`serving_daily_customer`, but a buyer is a person, not an account.
 
@@ -216,9 +226,9 @@ def person_daily_customer(
         "customer_unique_id", F.lit(None).cast("string")
     )
     person_days = known.unionByName(unknown).select("customer_unique_id", "date_key")
-    ranked = buyer_day_ranks(person_days, "customer_unique_id").join(
-        days, "date_key", "left_semi"
-    )
+    ranked = buyer_day_ranks(person_days, "customer_unique_id")
+    if days is not None:
+        ranked = ranked.join(days, "date_key", "left_semi")
     return _daily_new_and_repeat(ranked, "customer_unique_id", days)
 
 
@@ -271,7 +281,7 @@ def serving_seller_kpis(
     fact_orders: DataFrame,
     fact_items: DataFrame,
     reviews: DataFrame | None,
-    days: DataFrame,
+    days: DataFrame | None = None,
 ) -> DataFrame:
     """Per requested day and seller (NULL seller included): orders, GMV, AOV, score.
 

@@ -141,16 +141,20 @@ def serving_tables(
     fact_orders: DataFrame,
     fact_items: DataFrame,
     reviews: DataFrame | None,
-    days: DataFrame,
+    days: DataFrame | None,
 ) -> dict[str, DataFrame]:
-    """The five serving metrics over ``days`` (three when ``reviews`` is None)."""
+    """The five serving metrics over ``days`` (three when ``reviews`` is None).
+
+    ``days=None`` means every purchase day of the facts.
+    """
     out = {
         "daily_sales": serving.serving_daily_sales(fact_orders, fact_items, days),
         "delivery_kpis": serving.serving_delivery_kpis(fact_orders, days),
         "daily_customer": serving.serving_daily_customer(fact_orders, days),
     }
     if reviews is not None:
-        out["review_kpis"] = serving.serving_review_kpis(reviews, days)
+        review_days = serving.purchase_days(fact_orders) if days is None else days
+        out["review_kpis"] = serving.serving_review_kpis(reviews, review_days)
         out["seller_kpis"] = serving.serving_seller_kpis(
             fact_orders, fact_items, reviews, days
         )
@@ -174,9 +178,7 @@ def serving_refresh(
     neither created nor changed. Returns the names of the tables written.
     """
     if days is None:
-        frames = serving_tables(
-            fact_orders, fact_items, reviews, serving.purchase_days(fact_orders)
-        )
+        frames = serving_tables(fact_orders, fact_items, reviews, None)
         for name, df in frames.items():
             store.replace_all(name, df, SERVING_SCHEMAS[name], "date_key")
     else:

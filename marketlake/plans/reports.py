@@ -122,14 +122,12 @@ def customer_state_daily_orders(spark: SparkSession, source_dir: str) -> DataFra
 # serving family, over every purchase day
 def serving_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)
-    return serving.serving_daily_sales(
-        m.fact_orders, m.fact_items, serving.purchase_days(m.fact_orders)
-    )
+    return serving.serving_daily_sales(m.fact_orders, m.fact_items)
 
 
 def serving_delivery_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)
-    return serving.serving_delivery_kpis(m.fact_orders, serving.purchase_days(m.fact_orders))
+    return serving.serving_delivery_kpis(m.fact_orders)
 
 
 def serving_review_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -139,21 +137,17 @@ def serving_review_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def serving_daily_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)
-    return serving.serving_daily_customer(m.fact_orders, serving.purchase_days(m.fact_orders))
+    return serving.serving_daily_customer(m.fact_orders)
 
 
 def serving_seller_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)
-    return serving.serving_seller_kpis(
-        m.fact_orders, m.fact_items, m.reviews, serving.purchase_days(m.fact_orders)
-    )
+    return serving.serving_seller_kpis(m.fact_orders, m.fact_items, m.reviews)
 
 
 def person_daily_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)
-    return serving.person_daily_customer(
-        m.fact_orders, m.customers, serving.purchase_days(m.fact_orders)
-    )
+    return serving.person_daily_customer(m.fact_orders, m.customers)
 
 
 def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -183,9 +177,7 @@ def family_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)
     return lake.family_reconciliation(
         lake.lake_daily_orders(m.fact_orders),
-        serving.serving_daily_sales(
-            m.fact_orders, m.fact_items, serving.purchase_days(m.fact_orders)
-        ),
+        serving.serving_daily_sales(m.fact_orders, m.fact_items),
         snapshot.snapshot_daily_sales(m.orders, m.items, m.payments),
     )
 
