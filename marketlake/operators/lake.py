@@ -178,11 +178,21 @@ def category_daily_sales(
 def customer_state_daily_orders(
     fact_orders: DataFrame, customers: DataFrame
 ) -> DataFrame:
-    """Daily orders, buyers and payment GMV per buyer state (NULL state included)."""
+    """Daily orders, buyers and payment GMV per buyer state (NULL state included).
+
+    Orders without a customer skip the lookup join (their state is NULL), so
+    they never hash into a single join task.
+    """
     states = customers.select("customer_id", "state")
+    dated = fact_orders.where(F.col("purchase_date").isNotNull()).select(
+        "purchase_date", "order_id", "customer_id", "payment_total"
+    )
+    known = dated.where(F.col("customer_id").isNotNull()).join(states, "customer_id", "left")
+    unknown = dated.where(F.col("customer_id").isNull()).withColumn(
+        "state", F.lit(None).cast("string")
+    )
     return (
-        fact_orders.where(F.col("purchase_date").isNotNull())
-        .join(states, "customer_id", "left")
+        known.unionByName(unknown)
         .groupBy("purchase_date", "state")
         .agg(
             F.count_distinct("order_id").alias("orders"),
