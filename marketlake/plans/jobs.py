@@ -27,6 +27,7 @@ from marketlake.sources.tables import (
     partitioned_scan,
     partitioned_write,
     row_counts,
+    run_concurrently,
     sorted_overwrite,
 )
 
@@ -73,11 +74,13 @@ def silver_ingest(
     Known columns get their declared types, order and review times are
     parsed, and each silver table replaces the previous one whole.
     """
-    for table in SOURCE_TABLES:
+    def load(table: str):
         typed = _SILVER_TYPING.get(table, silver.silver_passthrough)
-        parquet_overwrite(
+        return lambda: parquet_overwrite(
             typed(read_source(spark, raw_dir, table, fmt)), _join(silver_dir, table)
         )
+
+    run_concurrently(load(t) for t in SOURCE_TABLES)
     tables = SilverTables(spark, silver_dir)
     return row_counts(spark, [(t, tables[t]) for t in SOURCE_TABLES])
 
@@ -86,22 +89,32 @@ def silver_ingest(
 def gold_build(spark: SparkSession, silver_dir: str, gold_dir: str) -> DataFrame:
     """Write the star schema and the lake's daily table from silver tables.
 
-    The order fact is written first and read back, so the date dimension and
-    the daily table scan the stored fact instead of recomputing its joins. The
-    daily table is replaced whole, one folder per purchase day.
+    Dimensions and facts are written as concurrent jobs; the order fact is
+    then read back, so the date dimension and the daily table scan the stored
+    fact instead of recomputing its joins. The daily table is replaced whole,
+    one folder per purchase day.
     """
     m = Model.from_silver(spark, silver_dir)
-    parquet_overwrite(star.dim_customers(m.customers), _join(gold_dir, "dim_customers"))
-    parquet_overwrite(star.dim_products(m.products), _join(gold_dir, "dim_products"))
-    parquet_overwrite(star.dim_sellers(m.sellers), _join(gold_dir, "dim_sellers"))
-    parquet_overwrite(m.fact_items, _join(gold_dir, "fact_order_items"))
-    fact = materialize(m.fact_orders, _join(gold_dir, "fact_orders"))
-    parquet_overwrite(star.dim_dates(fact), _join(gold_dir, "dim_dates"))
-    partitioned_write(
-        lake.daily_marketplace_metrics(fact, m.reviews),
-        _join(gold_dir, "daily_marketplace_metrics"),
-        "purchase_date",
-    )
+
+    def out(table: str) -> str:
+        return _join(gold_dir, table)
+
+    run_concurrently([
+        lambda: parquet_overwrite(star.dim_customers(m.customers), out("dim_customers")),
+        lambda: parquet_overwrite(star.dim_products(m.products), out("dim_products")),
+        lambda: parquet_overwrite(star.dim_sellers(m.sellers), out("dim_sellers")),
+        lambda: parquet_overwrite(m.fact_items, out("fact_order_items")),
+        lambda: parquet_overwrite(m.fact_orders, out("fact_orders")),
+    ])
+    fact = spark.read.parquet(out("fact_orders"))
+    run_concurrently([
+        lambda: parquet_overwrite(star.dim_dates(fact), out("dim_dates")),
+        lambda: partitioned_write(
+            lake.daily_marketplace_metrics(fact, m.reviews),
+            out("daily_marketplace_metrics"),
+            "purchase_date",
+        ),
+    ])
     return gold_report(spark, gold_dir)
 
 
@@ -179,14 +192,18 @@ def serving_refresh(
     """
     if days is None:
         frames = serving_tables(fact_orders, fact_items, reviews, None)
-        for name, df in frames.items():
-            store.replace_all(name, df, SERVING_SCHEMAS[name], "date_key")
+
+        def write(name, df):
+            return lambda: store.replace_all(name, df, SERVING_SCHEMAS[name], "date_key")
     else:
         frames = serving_tables(
             fact_orders, fact_items, reviews, serving.days_frame(spark, days)
         )
-        for name, df in frames.items():
-            store.replace_days(name, df, SERVING_SCHEMAS[name], list(days))
+
+        def write(name, df):
+            return lambda: store.replace_days(name, df, SERVING_SCHEMAS[name], list(days))
+
+    run_concurrently(write(name, df) for name, df in frames.items())
     return list(frames)
 
 
@@ -242,10 +259,15 @@ def snapshot_refresh(spark: SparkSession, m: Model, store: TableStore) -> DataFr
     The tables live in their own catalog namespace, apart from the serving
     tables of the same names.
     """
-    for name, df in snapshot_frames(m).items():
-        store.ensure(name, df.schema, False)
-        sorted_overwrite(df, store.location(name), "date")
-        store.spark.sql(f"REFRESH TABLE {store.name(name)}")
+    def write(name: str, df: DataFrame):
+        def run():
+            store.ensure(name, df.schema, False)
+            sorted_overwrite(df, store.location(name), "date")
+            store.spark.sql(f"REFRESH TABLE {store.name(name)}")
+
+        return run
+
+    run_concurrently(write(n, df) for n, df in snapshot_frames(m).items())
     return row_counts(
         spark, [(t, spark.read.parquet(store.location(t))) for t in SNAPSHOT_TABLES]
     )

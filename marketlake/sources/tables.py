@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.schemas import ddl
+from marketlake.session import workspace
 from marketlake.sources.raw import source_exists
 
 _NAME = re.compile(r"\A[A-Za-z_][A-Za-z0-9_]*\Z")
@@ -79,6 +80,24 @@ def sorted_overwrite(df: DataFrame, path: str, order_col: str) -> None:
     )
 
 
+def run_concurrently(writes, max_parallel: int = 8) -> None:
+    """Run independent table writes as concurrent Spark jobs.
+
+    Each write is a function that runs one job; they are submitted from
+    driver threads so small tables share the executors instead of queueing
+    behind each other. The first failure is raised after all have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    writes = list(writes)
+    if not writes:
+        return
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(writes))) as pool:
+        futures = [pool.submit(w) for w in writes]
+    for f in futures:
+        f.result()
+
+
 def row_counts(spark: SparkSession, tables: list[tuple[str, DataFrame]]) -> DataFrame:
     """``(table_name, rows)`` for each named table, as one lazy DataFrame.
 
@@ -205,6 +224,7 @@ class TableStore:
                 .select(*cols)
             )
             new = kept.unionByName(new)
+        workspace(self.spark)
         merged = with_period(new, key).checkpoint()
         (
             merged.repartition(max(1, min(len(months), _parallelism(self.spark))), PERIOD)

@@ -24,7 +24,7 @@ from marketlake.operators import lake, serving, silver, star
 from marketlake.operators.snapshot import review_kpis_from_sums
 from marketlake.plans.jobs import materialize
 from marketlake.schemas import RAW_SCHEMAS, SERVING_SCHEMAS
-from marketlake.session import run_database, run_folder
+from marketlake.session import run_database, run_folder, workspace
 from marketlake.sources.raw import read_source, source_exists
 from marketlake.sources.tables import PERIOD, TableStore, sorted_overwrite, with_period
 
@@ -131,6 +131,7 @@ def _replace_day_rows(
             replaced = replaced | F.col(key).isNull()
         kept = spark.read.parquet(path).where(~F.coalesce(replaced, F.lit(False)))
         new_rows = kept.unionByName(new_rows)
+    workspace(spark)
     sorted_overwrite(new_rows.checkpoint(), path, key)
 
 
