@@ -236,3 +236,28 @@ def family_reconciliation(
             "snapshot_orders", "snapshot_gmv",
         )
     )
+
+
+def payment_mix_daily(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per purchase day and payment type: payment rows, orders, value, instalments.
+
+    Payments are dated by their order's purchase day (an order sent twice is
+    one order); payments of unknown orders or undated orders are left out.
+    Each (order, day) pair is unique before the join, so the join never
+    multiplies payment rows.
+    """
+    order_days = (
+        orders.select("order_id", day_of("order_purchase_timestamp").alias("purchase_date"))
+        .where(F.col("purchase_date").isNotNull())
+        .distinct()
+    )
+    return (
+        payments.join(order_days, "order_id")
+        .groupBy("purchase_date", "payment_type")
+        .agg(
+            F.count(F.lit(1)).alias("payments"),
+            F.count_distinct("order_id").alias("orders"),
+            F.sum("payment_value").alias("value"),
+            F.avg("payment_installments").alias("avg_installments"),
+        )
+    )

@@ -341,6 +341,15 @@ FROM d LEFT JOIN l ON l.purchase_date = d.date
        LEFT JOIN v ON v.date_key = d.date
        LEFT JOIN n ON n.date = d.date""")
 
+PAYMENT_MIX_DAILY_SQL = with_fact_ctes("""
+, od AS (SELECT DISTINCT order_id, CAST(order_purchase_timestamp AS DATE) AS d
+         FROM so WHERE order_purchase_timestamp IS NOT NULL)
+SELECT od.d AS purchase_date, p.payment_type, count(*) AS payments,
+  count(DISTINCT p.order_id) AS orders, sum(p.payment_value) AS value,
+  avg(p.payment_installments) AS avg_installments
+FROM order_payments p JOIN od ON p.order_id = od.order_id
+GROUP BY 1, 2""")
+
 DIM_CUSTOMERS_SQL = "SELECT * FROM customers"
 DIM_PRODUCTS_SQL = "SELECT * FROM products"
 DIM_SELLERS_SQL = "SELECT * FROM sellers"
@@ -383,4 +392,5 @@ QUERY_SQL: dict[str, str] = {
     "snapshot_delivery_kpis": SNAPSHOT_DELIVERY_KPIS_SQL,
     "snapshot_review_kpis": SNAPSHOT_REVIEW_KPIS_SQL,
     "family_reconciliation": FAMILY_RECONCILIATION_SQL,
+    "payment_mix_daily": PAYMENT_MIX_DAILY_SQL,
 }

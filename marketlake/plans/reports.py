@@ -119,6 +119,11 @@ def customer_state_daily_orders(spark: SparkSession, source_dir: str) -> DataFra
     return lake.customer_state_daily_orders(m.fact_orders, m.customers)
 
 
+def payment_mix_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _m(spark, source_dir)
+    return lake.payment_mix_daily(m.orders, m.payments)
+
+
 # serving family, over every purchase day
 def serving_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)
