@@ -48,19 +48,20 @@ def lake_daily_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
-def lake_repeat_customers(fact_orders: DataFrame) -> DataFrame:
+def lake_repeat_customers(fact_orders: DataFrame, buyer: str = "customer_id") -> DataFrame:
     """Per purchase day: buyers whose running order-row count reaches 2.
 
-    Rows are first counted per (customer, day), which bounds every customer's
+    Rows are first counted per (buyer, day), which bounds every buyer's
     window partition by its number of distinct days, however many orders a
-    hot account places. All NULL customers form one customer and the NULL date
-    sorts first in each customer's history.
+    hot account places. All NULL buyers form one buyer and the NULL date sorts
+    first in each buyer's history. ``buyer`` names the column that identifies
+    a buyer (the account by default).
     """
-    per_day = fact_orders.groupBy("customer_id", "purchase_date").agg(
+    per_day = fact_orders.groupBy(buyer, "purchase_date").agg(
         F.count(F.lit(1)).alias("n")
     )
     history = (
-        Window.partitionBy("customer_id")
+        Window.partitionBy(buyer)
         .orderBy(F.asc_nulls_first("purchase_date"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -58,19 +58,22 @@ def snapshot_daily_sales(
     ).orderBy(F.asc_nulls_last("date"))
 
 
-def snapshot_daily_customer(orders: DataFrame, statuses=BOOKED_STATUSES) -> DataFrame:
+def snapshot_daily_customer(
+    orders: DataFrame, statuses=BOOKED_STATUSES, buyer: str = "customer_id"
+) -> DataFrame:
     """Booked buyers per purchase day: new (first booked day), repeat (earlier first day).
 
-    Only booked rows with a customer count. The first day is the earliest
-    non-NULL day, so on the NULL date nobody is new or repeat. The window is
-    over distinct (customer, day) pairs: at most one row per day per customer.
+    Only booked rows with a buyer count (``buyer`` names the identifying
+    column, the account by default). The first day is the earliest non-NULL
+    day, so on the NULL date nobody is new or repeat. The window is over
+    distinct (buyer, day) pairs: at most one row per day per buyer.
     """
     pairs = (
         booked(orders, statuses)
-        .where(F.col("customer_id").isNotNull())
-        .select("customer_id", day_of("order_purchase_timestamp").alias("date"))
+        .where(F.col(buyer).isNotNull())
+        .select(buyer, day_of("order_purchase_timestamp").alias("date"))
         .distinct()
-        .withColumn("first", F.min("date").over(Window.partitionBy("customer_id")))
+        .withColumn("first", F.min("date").over(Window.partitionBy(buyer)))
     )
     agg = pairs.groupBy("date").agg(
         F.count_if(F.col("date") == F.col("first")).alias("new_customers"),

@@ -23,12 +23,12 @@ from marketlake.schemas import (
 from marketlake.sources.raw import read_source, source_exists
 from marketlake.sources.tables import (
     TableStore,
+    materialize_snapshot,
     parquet_overwrite,
     partitioned_scan,
     partitioned_write,
     row_counts,
     run_concurrently,
-    sorted_overwrite,
 )
 
 SERVING_TABLES = ("daily_sales", "delivery_kpis", "review_kpis", "daily_customer", "seller_kpis")
@@ -260,12 +260,7 @@ def snapshot_refresh(spark: SparkSession, m: Model, store: TableStore) -> DataFr
     tables of the same names.
     """
     def write(name: str, df: DataFrame):
-        def run():
-            store.ensure(name, df.schema, False)
-            sorted_overwrite(df, store.location(name), "date")
-            store.spark.sql(f"REFRESH TABLE {store.name(name)}")
-
-        return run
+        return lambda: materialize_snapshot(store, name, df, "date")
 
     run_concurrently(write(n, df) for n, df in snapshot_frames(m).items())
     return row_counts(

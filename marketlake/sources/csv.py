@@ -44,13 +44,18 @@ def csv_write(df: DataFrame, path: str) -> None:
 
 
 def csv_scan(
-    spark: SparkSession, path: str, schema: T.StructType | None = None
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    infer_types: bool = False,
 ) -> DataFrame:
     """Read CSV written by :func:`csv_write` (or any RFC 4180 CSV with a header).
 
     With ``schema`` the columns are taken as declared (by position, as CSV
-    has no names in its data); without it every column is read as text under
-    its header name, never inferred, so zip codes keep leading zeros.
+    has no names in its data). Without it every column is read as text under
+    its header name, so zip codes keep leading zeros; ``infer_types=True``
+    instead lets Spark infer types, at the cost of an extra pass over the
+    files, for sources nobody has declared yet.
     """
     reader = (
         spark.read.option("header", "true")
@@ -62,7 +67,7 @@ def csv_scan(
         .option("encoding", "UTF-8")
         .option("nullValue", _NULL_MARKER)
         .option("mode", "FAILFAST")
-        .option("inferSchema", "false")
+        .option("inferSchema", "true" if infer_types and schema is None else "false")
     )
     if schema is not None:
         reader = reader.schema(schema)

@@ -98,6 +98,23 @@ def run_concurrently(writes, max_parallel: int = 8) -> None:
         f.result()
 
 
+def warehouse_scan(
+    spark: SparkSession,
+    table: str,
+    url: str | None = None,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """A schema-qualified warehouse table: from the catalog, or over JDBC.
+
+    Over JDBC the table is read by one connection unless ``properties``
+    carry Spark's partitioning options (``partitionColumn``, ``lowerBound``,
+    ``upperBound``, ``numPartitions``).
+    """
+    if url is None:
+        return spark.table(table)
+    return spark.read.jdbc(url, table, properties=dict(properties or {}))
+
+
 def row_counts(spark: SparkSession, tables: list[tuple[str, DataFrame]]) -> DataFrame:
     """``(table_name, rows)`` for each named table, as one lazy DataFrame.
 
@@ -247,5 +264,18 @@ class TableStore:
             )
 
 
+def materialize_snapshot(
+    store: TableStore, table: str, df: DataFrame, order_col: str = "date"
+) -> None:
+    """Store a whole-history result as a catalog table, rebuilt in full.
+
+    The table is replaced whole on every refresh and stored as one file in
+    ``order_col`` order (NULL last); it must be small, one row per key.
+    """
+    store.ensure(table, df.schema, False)
+    sorted_overwrite(df, store.location(table), order_col)
+    store.spark.sql(f"REFRESH TABLE {store.name(table)}")
+
+
 def _parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
