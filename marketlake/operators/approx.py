@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.plans.model import Model
+from marketlake.session import workspace
 
 # Sketch size of the distinct counts: 2^14 registers give a relative standard
 # error of about 0.8%, so a 5% bound is six standard errors away.
@@ -64,12 +65,15 @@ def top_sellers(items: DataFrame, min_share: float = 0.01) -> DataFrame:
 
     One scan of the item table: rows are counted per seller with map-side
     partial aggregation (each task ships one small row per seller it saw, so
-    a seller with a third of the rows is no hot spot), and the total is a
-    scalar subquery over those same per-seller counts. The counts are exact,
+    a seller with a third of the rows is no hot spot), and the per-seller
+    counts (one row per seller, NULL included) are checkpointed to the shared
+    checkpoint folder. The total and the threshold are then computed from the
+    stored counts, so the large table is read once. The counts are exact,
     which is within any approximation bound and cheaper than tracking
     candidate keys next to a sketch.
     """
-    counts = items.groupBy("seller_id").agg(F.count(F.lit(1)).alias("n"))
+    workspace(items.sparkSession)
+    counts = items.groupBy("seller_id").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     total = counts.agg(F.sum("n")).scalar()
     return counts.where(
         F.col("seller_id").isNotNull() & (F.col("n") >= F.lit(min_share) * total)
