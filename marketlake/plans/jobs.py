@@ -32,7 +32,6 @@ from marketlake.sources.tables import (
 )
 
 SERVING_TABLES = ("daily_sales", "delivery_kpis", "review_kpis", "daily_customer", "seller_kpis")
-REVIEW_BASED = ("review_kpis", "seller_kpis")
 SNAPSHOT_TABLES = ("daily_sales", "daily_customer", "delivery_kpis", "review_kpis")
 GOLD_TABLES = (
     "dim_dates",

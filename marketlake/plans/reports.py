@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators import lake, serving, silver, snapshot, star
+from marketlake.operators import lake, serving, snapshot, star
 from marketlake.plans.model import Model
 
 
@@ -187,4 +187,8 @@ def family_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "Model", "lake", "serving", "silver", "snapshot", "star", "annotations"}]
+__all__ = [
+    name
+    for name, value in list(globals().items())
+    if callable(value) and getattr(value, "__module__", None) == __name__ and not name.startswith("_")
+]

@@ -235,8 +235,10 @@ class TableStore:
         cols = [F.col(f.name).cast(f.dataType) for f in schema.fields]
         new = df.select(*cols).where(F.col(key).isin(wanted))
         if source_exists(self.spark, self.location(table)):
+            stored = T.StructType(schema.fields + [T.StructField(PERIOD, T.DateType())])
             kept = (
-                self.spark.read.parquet(self.location(table))
+                self.spark.read.schema(stored)
+                .parquet(self.location(table))
                 .where(F.col(PERIOD).isin(months) & ~F.col(key).isin(wanted))
                 .select(*cols)
             )
