@@ -186,7 +186,9 @@ def serving_refresh(
     ``days=None`` recomputes every distinct purchase day and replaces each
     table whole, so days that left the facts vanish. A list of days replaces
     exactly those days' rows (an emptied day's rows disappear) and leaves all
-    others untouched. Without reviews, the review and seller tables are
+    others untouched, even where the new data would change them (a
+    back-dated first order makes a later day a repeat purchase, which only a
+    full refresh shows). Without reviews, the review and seller tables are
     neither created nor changed. Returns the names of the tables written.
     """
     if days is None:

@@ -157,3 +157,34 @@ def test_warehouse_publish_lower_cases_and_skips_absent(spark, sf0001):
     assert "order_reviews" not in report and len(report) == 7
     daily = spark.table(f"{wh.database}.daily_marketplace_metrics")
     assert "purchase_date" in daily.columns and all(c == c.lower() for c in daily.columns)
+
+
+def test_back_dated_order_changes_later_days_only_on_full_refresh(spark):
+    from marketlake.schemas import RAW_SCHEMAS
+
+    # Made-up orders: buyer c first buys on 01-05; a later export adds a
+    # back-dated order of c on 01-02, which makes 01-05 a repeat purchase.
+    def order(o, t):
+        return (o, "c", "delivered", f"2024-01-{t} 10:00:00", None, None, None, None)
+
+    empty = {t: spark.createDataFrame([], RAW_SCHEMAS[t])
+             for t in ("order_items", "order_payments", "order_reviews")}
+    before = dict(empty, purchase_orders=spark.createDataFrame(
+        [order("a", "05")], RAW_SCHEMAS["purchase_orders"]))
+    after = dict(empty, purchase_orders=spark.createDataFrame(
+        [order("a", "05"), order("b", "02")], RAW_SCHEMAS["purchase_orders"]))
+    folder = fresh("backdated")
+    st = store(spark, folder)
+    g1, s1 = runs.stage_model_facts(Model(before), os.path.join(folder, "v1"))
+    jobs.serving_refresh_job(spark, g1, s1, st)
+    g2, s2 = runs.stage_model_facts(Model(after), os.path.join(folder, "v2"))
+
+    def customer_rows():
+        return {r.date_key.day: (r.new_customers, r.repeat_customers)
+                for r in st.read("daily_customer", SERVING_SCHEMAS["daily_customer"]).collect()}
+
+    assert customer_rows() == {5: (1, 0)}
+    jobs.serving_refresh_job(spark, g2, s2, st, [dt.date(2024, 1, 2)])
+    assert customer_rows() == {2: (1, 0), 5: (1, 0)}  # 01-05 is stale by design
+    jobs.serving_refresh_job(spark, g2, s2, st)
+    assert customer_rows() == {2: (1, 0), 5: (0, 1)}
