@@ -156,3 +156,41 @@ def test_hourly_stream_drops_rows_later_than_the_bound(spark):
     got = {r.hour_start.strftime("%m-%d %H"): r.orders
            for r in spark.read.parquet(stream_args["output_path"]).collect()}
     assert got == {"01-01 10": 2}
+
+
+def _forget_last_commit(checkpoint: str) -> None:
+    """Make the checkpoint look as if the job stopped before committing its
+    last batch: the batch was planned and its output written, but the commit
+    marker is missing, so a restart runs that batch again."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    checksum = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+
+
+@pytest.mark.parametrize("job", ["silver", "lake"])
+def test_replayed_batch_is_not_applied_twice(spark, sf0001, chunks, job):
+    folder = fresh(f"replay-{job}")
+    landing, out, ckpt = (os.path.join(folder, x) for x in ("landing", "out", "ckpt"))
+    for i, c in enumerate(chunks):
+        land(c, landing, i)
+    m = Model.from_folder(spark, sf0001)
+    if job == "silver":
+        def run():
+            streams.stream_silver_orders(landed_file_stream(spark, landing), out, ckpt)
+        expected = m.orders
+    else:
+        items, pays = star.order_item_rollup(m.items), star.order_payment_rollup(m.payments)
+
+        def run():
+            streams.stream_lake_daily_orders(
+                landed_file_stream(spark, landing), items, pays,
+                os.path.join(folder, "arrived"), out, ckpt)
+        expected = lake.lake_daily_orders(m.fact_orders)
+    run()
+    _forget_last_commit(ckpt)
+    run()
+    got = spark.read.parquet(out)
+    assert rows(got.select(*expected.columns)) == rows(expected)
