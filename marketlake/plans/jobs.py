@@ -103,9 +103,9 @@ def gold_build(spark: SparkSession, silver_dir: str, gold_dir: str) -> DataFrame
         lambda: parquet_overwrite(star.dim_products(m.products), out("dim_products")),
         lambda: parquet_overwrite(star.dim_sellers(m.sellers), out("dim_sellers")),
         lambda: parquet_overwrite(m.fact_items, out("fact_order_items")),
-        lambda: parquet_overwrite(m.fact_orders, out("fact_orders")),
+        lambda: fact_overwrite(m.fact_orders, out("fact_orders")),
     ])
-    fact = spark.read.parquet(out("fact_orders"))
+    fact = read_gold(spark, gold_dir, "fact_orders")
     run_concurrently([
         lambda: parquet_overwrite(star.dim_dates(fact), out("dim_dates")),
         lambda: partitioned_write(
@@ -117,10 +117,35 @@ def gold_build(spark: SparkSession, silver_dir: str, gold_dir: str) -> DataFrame
     return gold_report(spark, gold_dir)
 
 
+def fact_overwrite(fact: DataFrame, path: str) -> None:
+    """Replace the stored order fact, one folder per purchase day.
+
+    Day folders let a refresh of some days read only those days: a semi-join
+    with a small list of days becomes a dynamic partition filter on the scan.
+    """
+    (
+        fact.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("purchase_date")
+        .parquet(path)
+    )
+
+
+def read_fact_orders(spark: SparkSession, path: str) -> DataFrame:
+    """The stored order fact with ``purchase_date`` back in its place and type."""
+    df = spark.read.parquet(path)
+    cols = [c for c in df.columns if c != "purchase_date"]
+    at = cols.index("delivered_on_time") if "delivered_on_time" in cols else len(cols)
+    cols.insert(at, "purchase_date")
+    return df.withColumn("purchase_date", F.col("purchase_date").cast("date")).select(*cols)
+
+
 def read_gold(spark: SparkSession, gold_dir: str, table: str) -> DataFrame:
     path = _join(gold_dir, table)
     if table == "daily_marketplace_metrics":
         return partitioned_scan(spark, path, DAILY_METRICS_SCHEMA)
+    if table == "fact_orders":
+        return read_fact_orders(spark, path)
     return spark.read.parquet(path)
 
 
@@ -154,22 +179,28 @@ def serving_tables(
     fact_items: DataFrame,
     reviews: DataFrame | None,
     days: DataFrame | None,
+    day_list: list | None = None,
 ) -> dict[str, DataFrame]:
     """The five serving metrics over ``days`` (three when ``reviews`` is None).
 
-    ``days=None`` means every purchase day of the facts.
+    ``days=None`` means every purchase day of the facts. When the days are
+    also given as a list, the metrics that need only those days read the
+    fact through a static ``purchase_date IN (...)`` filter, which prunes a
+    day-partitioned fact to those days' folders; the customer metric still
+    reads all history, since a buyer's first day may lie anywhere before.
     """
+    on_days = fact_orders
+    if day_list is not None:
+        on_days = fact_orders.where(F.col("purchase_date").isin([str(d) for d in day_list]))
     out = {
-        "daily_sales": serving.serving_daily_sales(fact_orders, fact_items, days),
-        "delivery_kpis": serving.serving_delivery_kpis(fact_orders, days),
+        "daily_sales": serving.serving_daily_sales(on_days, fact_items, days),
+        "delivery_kpis": serving.serving_delivery_kpis(on_days, days),
         "daily_customer": serving.serving_daily_customer(fact_orders, days),
     }
     if reviews is not None:
         review_days = serving.purchase_days(fact_orders) if days is None else days
         out["review_kpis"] = serving.serving_review_kpis(reviews, review_days)
-        out["seller_kpis"] = serving.serving_seller_kpis(
-            fact_orders, fact_items, reviews, days
-        )
+        out["seller_kpis"] = serving.serving_seller_kpis(on_days, fact_items, reviews, days)
     return {t: out[t] for t in SERVING_TABLES if t in out}
 
 
@@ -198,7 +229,7 @@ def serving_refresh(
             return lambda: store.replace_all(name, df, SERVING_SCHEMAS[name], "date_key")
     else:
         frames = serving_tables(
-            fact_orders, fact_items, reviews, serving.days_frame(spark, days)
+            fact_orders, fact_items, reviews, serving.days_frame(spark, days), list(days)
         )
 
         def write(name, df):
@@ -225,7 +256,7 @@ def serving_refresh_job(
     written = serving_refresh(
         spark,
         store,
-        spark.read.parquet(_join(gold_dir, "fact_orders")),
+        read_fact_orders(spark, _join(gold_dir, "fact_orders")),
         spark.read.parquet(_join(gold_dir, "fact_order_items")),
         reviews,
         days,

@@ -39,7 +39,7 @@ def stage_facts(
 def stage_model_facts(m: Model, folder: str, with_reviews: bool = True) -> tuple[str, str]:
     """As :func:`stage_facts`, for any :class:`Model`."""
     gold_dir, silver_dir = os.path.join(folder, "gold"), os.path.join(folder, "silver")
-    parquet_overwrite(m.fact_orders, os.path.join(gold_dir, "fact_orders"))
+    jobs.fact_overwrite(m.fact_orders, os.path.join(gold_dir, "fact_orders"))
     parquet_overwrite(m.fact_items, os.path.join(gold_dir, "fact_order_items"))
     if with_reviews:
         parquet_overwrite(m.reviews, os.path.join(silver_dir, "order_reviews"))
