@@ -22,6 +22,7 @@ from marketlake.schemas import (
 )
 from marketlake.sources.raw import read_source, source_exists
 from marketlake.sources.tables import (
+    PERIOD,
     TableStore,
     materialize_snapshot,
     parquet_overwrite,
@@ -29,6 +30,7 @@ from marketlake.sources.tables import (
     partitioned_write,
     row_counts,
     run_concurrently,
+    with_period,
 )
 
 SERVING_TABLES = ("daily_sales", "delivery_kpis", "review_kpis", "daily_customer", "seller_kpis")
@@ -118,26 +120,30 @@ def gold_build(spark: SparkSession, silver_dir: str, gold_dir: str) -> DataFrame
 
 
 def fact_overwrite(fact: DataFrame, path: str) -> None:
-    """Replace the stored order fact, one folder per purchase day.
+    """Replace the stored order fact, one folder per purchase month.
 
-    Day folders let a refresh of some days read only those days: a semi-join
-    with a small list of days becomes a dynamic partition filter on the scan.
+    Rows are rebalanced by month (adaptive execution splits a hot month over
+    several tasks and merges small ones) and sorted by day within each file,
+    so a refresh of a few days reads only their months' folders and, inside
+    them, only the row groups whose day range covers the requested days.
+    Undated rows go to the default partition folder.
     """
     (
-        fact.write.mode("overwrite")
+        with_period(fact, "purchase_date")
+        .hint("rebalance", PERIOD)
+        .sortWithinPartitions("purchase_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
-        .partitionBy("purchase_date")
+        .partitionBy(PERIOD)
         .parquet(path)
     )
 
 
-def read_fact_orders(spark: SparkSession, path: str) -> DataFrame:
-    """The stored order fact with ``purchase_date`` back in its place and type."""
+def read_fact_orders(spark: SparkSession, path: str, keep_period: bool = False) -> DataFrame:
+    """The stored order fact; ``keep_period`` keeps the month folder column
+    so that filters on it prune folders."""
     df = spark.read.parquet(path)
-    cols = [c for c in df.columns if c != "purchase_date"]
-    at = cols.index("delivered_on_time") if "delivered_on_time" in cols else len(cols)
-    cols.insert(at, "purchase_date")
-    return df.withColumn("purchase_date", F.col("purchase_date").cast("date")).select(*cols)
+    return df if keep_period else df.drop(PERIOD)
 
 
 def read_gold(spark: SparkSession, gold_dir: str, table: str) -> DataFrame:
@@ -192,6 +198,9 @@ def serving_tables(
     on_days = fact_orders
     if day_list is not None:
         on_days = fact_orders.where(F.col("purchase_date").isin([str(d) for d in day_list]))
+        if PERIOD in fact_orders.columns:
+            months = sorted({str(d)[:7] + "-01" for d in day_list})
+            on_days = on_days.where(F.col(PERIOD).isin(months))
     out = {
         "daily_sales": serving.serving_daily_sales(on_days, fact_items, days),
         "delivery_kpis": serving.serving_delivery_kpis(on_days, days),
@@ -256,7 +265,7 @@ def serving_refresh_job(
     written = serving_refresh(
         spark,
         store,
-        read_fact_orders(spark, _join(gold_dir, "fact_orders")),
+        read_fact_orders(spark, _join(gold_dir, "fact_orders"), keep_period=True),
         spark.read.parquet(_join(gold_dir, "fact_order_items")),
         reviews,
         days,
