@@ -262,3 +262,40 @@ def payment_mix_daily(orders: DataFrame, payments: DataFrame) -> DataFrame:
             F.avg("payment_installments").alias("avg_installments"),
         )
     )
+
+
+def seller_state_daily_sales(
+    fact_orders: DataFrame, fact_items: DataFrame, sellers: DataFrame
+) -> DataFrame:
+    """Daily item sales per seller state (NULL for unknown or missing sellers).
+
+    Each dated fact row pairs with every item row of its order, as in the
+    serving sales. Items are reduced per (order, state) and fact rows per
+    (order, day) first, so the join is on unique keys and a hot seller or
+    order never becomes one large join group.
+    """
+    states = sellers.select("seller_id", F.col("state").alias("seller_state"))
+    items = fact_items.select("order_id", "seller_id", "price")
+    known = items.where(F.col("seller_id").isNotNull()).join(states, "seller_id", "left")
+    unknown = items.where(F.col("seller_id").isNull()).withColumn(
+        "seller_state", F.lit(None).cast("string")
+    )
+    per_order_state = (
+        known.unionByName(unknown)
+        .groupBy("order_id", "seller_state")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("price"))
+    )
+    copies = (
+        fact_orders.where(F.col("purchase_date").isNotNull())
+        .groupBy("order_id", "purchase_date")
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+    return (
+        copies.join(per_order_state, "order_id")
+        .groupBy("purchase_date", "seller_state")
+        .agg(
+            F.sum(F.col("copies") * F.col("n")).alias("items"),
+            F.count(F.lit(1)).alias("orders"),
+            F.sum(F.col("copies") * F.col("price")).cast("decimal(28,2)").alias("gmv"),
+        )
+    )

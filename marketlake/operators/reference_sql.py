@@ -350,6 +350,14 @@ SELECT od.d AS purchase_date, p.payment_type, count(*) AS payments,
 FROM order_payments p JOIN od ON p.order_id = od.order_id
 GROUP BY 1, 2""")
 
+SELLER_STATE_DAILY_SALES_SQL = with_fact_ctes("""
+SELECT fo.purchase_date, s.state AS seller_state, count(*) AS items,
+  count(DISTINCT fo.order_id) AS orders, sum(i.price) AS gmv
+FROM fo JOIN order_items i ON fo.order_id = i.order_id
+        LEFT JOIN sellers s ON i.seller_id = s.seller_id
+WHERE fo.purchase_date IS NOT NULL
+GROUP BY 1, 2""")
+
 DIM_CUSTOMERS_SQL = "SELECT * FROM customers"
 DIM_PRODUCTS_SQL = "SELECT * FROM products"
 DIM_SELLERS_SQL = "SELECT * FROM sellers"
@@ -393,4 +401,5 @@ QUERY_SQL: dict[str, str] = {
     "snapshot_review_kpis": SNAPSHOT_REVIEW_KPIS_SQL,
     "family_reconciliation": FAMILY_RECONCILIATION_SQL,
     "payment_mix_daily": PAYMENT_MIX_DAILY_SQL,
+    "seller_state_daily_sales": SELLER_STATE_DAILY_SALES_SQL,
 }

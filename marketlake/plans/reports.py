@@ -119,6 +119,11 @@ def customer_state_daily_orders(spark: SparkSession, source_dir: str) -> DataFra
     return lake.customer_state_daily_orders(m.fact_orders, m.customers)
 
 
+def seller_state_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _m(spark, source_dir)
+    return lake.seller_state_daily_sales(m.fact_orders, m.fact_items, m.sellers)
+
+
 def payment_mix_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)
     return lake.payment_mix_daily(m.orders, m.payments)
