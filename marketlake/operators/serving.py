@@ -169,6 +169,28 @@ def buyer_day_ranks(buyer_days: DataFrame, buyer: str) -> DataFrame:
     )
 
 
+def buyer_day_ranks_on(dated: DataFrame, buyer: str, days: DataFrame) -> DataFrame:
+    """As :func:`buyer_day_ranks`, for the pairs on ``days`` only.
+
+    A buyer is new on a day exactly when no earlier purchase day exists, so
+    only the buyers active on the requested days need their history: their
+    first day is a partially aggregated ``min`` over their rows, found by a
+    semi-join on those buyers (NULL-safe, the NULL buyer being one buyer).
+    Nobody else's history is shuffled, which keeps a one-day refresh small.
+    """
+    pairs = dated.join(days, "date_key", "left_semi").distinct()
+    active = pairs.select(buyer).distinct()
+    first = (
+        dated.join(active, dated[buyer].eqNullSafe(active[buyer]), "left_semi")
+        .groupBy(buyer)
+        .agg(F.min("date_key").alias("first_day"))
+    )
+    joined = pairs.join(first, pairs[buyer].eqNullSafe(first[buyer]))
+    return joined.select(
+        pairs[buyer], "date_key", (F.col("date_key") == F.col("first_day")).alias("is_new")
+    )
+
+
 def _daily_new_and_repeat(ranked: DataFrame, buyer: str, days: DataFrame | None) -> DataFrame:
     agg = ranked.groupBy("date_key").agg(
         F.count_if(F.col("is_new")).alias("new_customers"),
@@ -198,9 +220,10 @@ def serving_daily_customer(
     dated = fact_orders.where(F.col("purchase_date").isNotNull()).select(
         F.col(buyer), F.col("purchase_date").alias("date_key")
     )
-    ranked = buyer_day_ranks(dated, buyer)
-    if days is not None:
-        ranked = ranked.join(days, "date_key", "left_semi")
+    if days is None:
+        ranked = buyer_day_ranks(dated, buyer)
+    else:
+        ranked = buyer_day_ranks_on(dated, buyer, days)
     return _daily_new_and_repeat(ranked, buyer, days)
 
 
@@ -226,9 +249,10 @@ def person_daily_customer(
         "customer_unique_id", F.lit(None).cast("string")
     )
     person_days = known.unionByName(unknown).select("customer_unique_id", "date_key")
-    ranked = buyer_day_ranks(person_days, "customer_unique_id")
-    if days is not None:
-        ranked = ranked.join(days, "date_key", "left_semi")
+    if days is None:
+        ranked = buyer_day_ranks(person_days, "customer_unique_id")
+    else:
+        ranked = buyer_day_ranks_on(person_days, "customer_unique_id", days)
     return _daily_new_and_repeat(ranked, "customer_unique_id", days)
 
 

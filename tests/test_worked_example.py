@@ -215,3 +215,17 @@ def test_cent_rounding_is_half_up(spark):
     m = Model({"purchase_orders": orders, "order_payments": pays, "order_items": items})
     (row,) = snapshot.snapshot_daily_sales(m.orders, m.items, m.payments).collect()
     assert row.aov == Decimal("1.01")
+
+
+def test_day_restricted_ranks_equal_full_ranks(spark, sf001):
+    from pyspark.sql import functions as F
+
+    m = Model.from_folder(spark, sf001)
+    all_days = serving.purchase_days(m.fact_orders)
+    some = all_days.orderBy(F.rand(3)).limit(40)
+    full = serving.serving_daily_customer(m.fact_orders).join(some, "date_key", "left_semi")
+    part = serving.serving_daily_customer(m.fact_orders, some)
+    assert sorted(map(tuple, full.collect())) == sorted(map(tuple, part.collect()))
+    fullp = serving.person_daily_customer(m.fact_orders, m.customers).join(some, "date_key", "left_semi")
+    partp = serving.person_daily_customer(m.fact_orders, m.customers, some)
+    assert sorted(map(tuple, fullp.collect())) == sorted(map(tuple, partp.collect()))
