@@ -30,12 +30,14 @@ def apply_declared_types(df: DataFrame, schema: T.StructType) -> DataFrame:
     that does not fit becomes NULL instead of failing the whole load.
     """
     declared = {f.name: f.dataType for f in schema.fields}
+    fields = {f.name: f.dataType for f in df.schema.fields}
+    if all(fields.get(n) == t for n, t in declared.items()):
+        return df
     present = set(df.columns)
     cols = []
     for name in df.columns:
         want = declared.get(name)
-        field_type = df.schema[name].dataType
-        if want is None or field_type == want:
+        if want is None or fields[name] == want:
             cols.append(df[name])
         else:
             cols.append(df[name].try_cast(want).alias(name))
