@@ -55,13 +55,18 @@ def partitioned_write(df: DataFrame, path: str, key: str) -> None:
     )
 
 
-def partitioned_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def partitioned_scan(
+    spark: SparkSession, path: str, schema: T.StructType | None = None
+) -> DataFrame:
     """Read a key-partitioned folder as one table, columns in ``schema`` order.
 
     The partition column is restored from the folder names with the type the
     schema declares, so a date key comes back as a date and the default
-    partition folder as NULL.
+    partition folder as NULL. Without a schema, Spark infers the key's type
+    from the folder names and appends the key as the last column.
     """
+    if schema is None:
+        return spark.read.parquet(path)
     df = spark.read.schema(schema).parquet(path)
     return df.select(*(f.name for f in schema.fields))
 
