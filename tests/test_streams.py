@@ -170,7 +170,7 @@ def _forget_last_commit(checkpoint: str) -> None:
         os.remove(checksum)
 
 
-@pytest.mark.parametrize("job", ["silver", "lake"])
+@pytest.mark.parametrize("job", ["silver", "lake", "serving"])
 def test_replayed_batch_is_not_applied_twice(spark, sf0001, chunks, job):
     folder = fresh(f"replay-{job}")
     landing, out, ckpt = (os.path.join(folder, x) for x in ("landing", "out", "ckpt"))
@@ -181,7 +181,7 @@ def test_replayed_batch_is_not_applied_twice(spark, sf0001, chunks, job):
         def run():
             streams.stream_silver_orders(landed_file_stream(spark, landing), out, ckpt)
         expected = m.orders
-    else:
+    elif job == "lake":
         items, pays = star.order_item_rollup(m.items), star.order_payment_rollup(m.payments)
 
         def run():
@@ -189,8 +189,19 @@ def test_replayed_batch_is_not_applied_twice(spark, sf0001, chunks, job):
                 landed_file_stream(spark, landing), items, pays,
                 os.path.join(folder, "arrived"), out, ckpt)
         expected = lake.lake_daily_orders(m.fact_orders)
+    else:
+        st = TableStore(spark, out, f"s_{uuid.uuid4().hex[:10]}")
+
+        def run():
+            streams.stream_serving_restatement(
+                landed_file_stream(spark, landing), m.fact_items,
+                os.path.join(folder, "arrived"), st, ckpt)
+        expected = serving.serving_daily_sales(m.fact_orders, m.fact_items)
     run()
     _forget_last_commit(ckpt)
     run()
-    got = spark.read.parquet(out)
+    if job == "serving":
+        got = st.read("daily_sales", SERVING_SCHEMAS["daily_sales"])
+    else:
+        got = spark.read.parquet(out)
     assert rows(got.select(*expected.columns)) == rows(expected)
