@@ -188,3 +188,31 @@ def test_back_dated_order_changes_later_days_only_on_full_refresh(spark):
     assert customer_rows() == {2: (1, 0), 5: (1, 0)}  # 01-05 is stale by design
     jobs.serving_refresh_job(spark, g2, s2, st)
     assert customer_rows() == {2: (1, 0), 5: (0, 1)}
+
+
+def test_jdbc_publish_logic_with_a_stand_in_connection(spark, sf0001, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameReader, DataFrameWriter
+
+    # Stand-in for a database: each "table" is a Parquet folder.
+    db = fresh("jdbc-stand-in")
+    seen = []
+
+    def fake_write(self, url, table, mode=None, properties=None):
+        seen.append((url, table, mode))
+        self.mode(mode).parquet(os.path.join(db, table))
+
+    def fake_read(self, url, table, **kwargs):
+        return spark.read.parquet(os.path.join(db, table))
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", fake_write)
+    monkeypatch.setattr(DataFrameReader, "jdbc", fake_read)
+    folder = fresh("jdbc")
+    silver, gold = os.path.join(folder, "silver"), os.path.join(folder, "gold")
+    jobs.nightly_refresh(spark, sf0001, silver, gold)
+    report = dict(tuple(r) for r in jobs.jdbc_publish(
+        spark, gold, silver, "jdbc:example://warehouse", schema="bi").collect())
+    assert len(report) == 8 and {m for _, _, m in seen} == {"overwrite"}
+    assert all(t.startswith("bi.") for _, t, _ in seen)
+    daily = spark.read.parquet(os.path.join(db, "bi.daily_marketplace_metrics"))
+    assert "purchase_date" in daily.columns
+    assert report["fact_orders"] == spark.read.parquet(os.path.join(gold, "fact_orders")).count()
