@@ -126,7 +126,9 @@ def fact_overwrite(fact: DataFrame, path: str) -> None:
     several tasks and merges small ones) and sorted by day within each file,
     so a refresh of a few days reads only their months' folders and, inside
     them, only the row groups whose day range covers the requested days.
-    Undated rows go to the default partition folder.
+    Undated rows go to the default partition folder. The folder column
+    (``month_key``) is storage only: :func:`read_gold` returns the fact
+    without it.
     """
     (
         with_period(fact, "purchase_date")
