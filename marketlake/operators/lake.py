@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.expressions import (
     day_of,
+    days_late,
     lenient_score,
     ratio_or_null,
     ratio_or_zero,
@@ -299,3 +300,38 @@ def seller_state_daily_sales(
             F.sum(F.col("copies") * F.col("price")).cast("decimal(28,2)").alias("gmv"),
         )
     )
+
+
+def delivery_by_buyer_state(fact_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Delivery performance per buyer state over all delivered order rows.
+
+    A row is delivered when it has a delivery time; ``on_time_rate`` is the
+    mean lake on-time flag over those rows, ``avg_days_late`` the mean whole
+    days past the estimated date (0 when early or without an estimate) and
+    ``late_orders`` the rows delivered on a later date than estimated. The
+    state is the buyer's (NULL when unknown); rows without a customer skip
+    the lookup join.
+    """
+    delivered = fact_orders.where(F.col("order_delivered_customer_date").isNotNull()).select(
+        "customer_id",
+        "delivered_on_time",
+        F.coalesce(
+            days_late("order_delivered_customer_date", "order_estimated_delivery_date"),
+            F.lit(0),
+        ).alias("lag"),
+    )
+    states = customers.select("customer_id", "state")
+    known = delivered.where(F.col("customer_id").isNotNull()).join(states, "customer_id", "left")
+    unknown = delivered.where(F.col("customer_id").isNull()).withColumn(
+        "state", F.lit(None).cast("string")
+    )
+    return (
+        known.unionByName(unknown)
+        .groupBy("state")
+        .agg(
+            F.count(F.lit(1)).alias("delivered_orders"),
+            F.avg("delivered_on_time").alias("on_time_rate"),
+            F.avg("lag").alias("avg_days_late"),
+            F.count_if(F.col("lag") > 0).alias("late_orders"),
+        )
+    )

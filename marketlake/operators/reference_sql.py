@@ -358,6 +358,20 @@ FROM fo JOIN order_items i ON fo.order_id = i.order_id
 WHERE fo.purchase_date IS NOT NULL
 GROUP BY 1, 2""")
 
+DELIVERY_BY_BUYER_STATE_SQL = with_fact_ctes("""
+, x AS (
+  SELECT c.state, fo.delivered_on_time,
+    CASE WHEN fo.order_estimated_delivery_date IS NULL THEN 0
+         WHEN date_diff('day', CAST(fo.order_estimated_delivery_date AS DATE),
+                        CAST(fo.order_delivered_customer_date AS DATE)) < 0 THEN 0
+         ELSE date_diff('day', CAST(fo.order_estimated_delivery_date AS DATE),
+                        CAST(fo.order_delivered_customer_date AS DATE)) END AS lag
+  FROM fo LEFT JOIN customers c ON fo.customer_id = c.customer_id
+  WHERE fo.order_delivered_customer_date IS NOT NULL)
+SELECT state, count(*) AS delivered_orders, avg(delivered_on_time) AS on_time_rate,
+  avg(lag) AS avg_days_late, count(*) FILTER (WHERE lag > 0) AS late_orders
+FROM x GROUP BY state""")
+
 DIM_CUSTOMERS_SQL = "SELECT * FROM customers"
 DIM_PRODUCTS_SQL = "SELECT * FROM products"
 DIM_SELLERS_SQL = "SELECT * FROM sellers"
@@ -402,4 +416,5 @@ QUERY_SQL: dict[str, str] = {
     "family_reconciliation": FAMILY_RECONCILIATION_SQL,
     "payment_mix_daily": PAYMENT_MIX_DAILY_SQL,
     "seller_state_daily_sales": SELLER_STATE_DAILY_SALES_SQL,
+    "delivery_by_buyer_state": DELIVERY_BY_BUYER_STATE_SQL,
 }

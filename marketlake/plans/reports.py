@@ -124,6 +124,11 @@ def seller_state_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.seller_state_daily_sales(m.fact_orders, m.fact_items, m.sellers)
 
 
+def delivery_by_buyer_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _m(spark, source_dir)
+    return lake.delivery_by_buyer_state(m.fact_orders, m.customers)
+
+
 def payment_mix_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)
     return lake.payment_mix_daily(m.orders, m.payments)
