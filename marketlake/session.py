@@ -16,8 +16,18 @@ from pyspark.sql import SparkSession
 
 
 def workspace(spark: SparkSession) -> str:
-    """The session's checkpoint folder, setting a fresh local one if unset."""
-    sc = spark.sparkContext
+    """The session's checkpoint folder, setting a fresh local one if unset.
+
+    A Spark Connect client cannot set one, so there the folder must come
+    from the session's ``spark.checkpoint.dir`` setting.
+    """
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise ValueError("the session needs spark.checkpoint.dir on shared storage")
+        return configured
     current = sc.getCheckpointDir()
     if not current:
         configured = spark.conf.get("spark.checkpoint.dir", None)

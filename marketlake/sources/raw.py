@@ -69,13 +69,32 @@ def read_source(
 
 
 def source_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on the file system Spark writes to."""
-    jvm = spark.sparkContext._jvm
+    """True when ``path`` exists on the file system Spark writes to.
+
+    Uses the Hadoop file system of the session; where the session gives no
+    such access (a Spark Connect client), listing the path through a file
+    source answers the same question.
+    """
+    try:
+        sc = spark.sparkContext
+        jvm = sc._jvm
+    except Exception:
+        return _listable(spark, path)
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
 
 
+def _listable(spark: SparkSession, path: str) -> bool:
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.format("binaryFile").load(path).select("path").limit(0).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
 class Sources:
     """Lazily read raw tables of one source folder, by table name."""
 
