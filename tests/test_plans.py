@@ -59,3 +59,22 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     plan = plan_text(reports.lake_daily_reviews(spark, sf0001))
     (schema,) = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
     assert schema == "struct<review_score:string,review_creation_date:string>"
+
+
+@pytest.fixture
+def large_input_settings(spark):
+    """Plan as if every input were too large to broadcast, without run-time re-planning."""
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
+    before = {k: spark.conf.get(k) for k in keys}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("name", sorted(reports.__all__))
+def test_plans_without_broadcasts_stay_equi_joins(spark, sf0001, large_input_settings, name):
+    plan = plan_text(getattr(reports, name)(spark, sf0001))
+    for op in ("BroadcastNestedLoopJoin", "CartesianProduct", "BroadcastHashJoin"):
+        assert op not in plan, f"{name} plans {op} without broadcasts"

@@ -26,3 +26,21 @@ def test_query_matches_reference_sql(spark, dataset, name):
     path, con = dataset
     df = getattr(reports, name)(spark, path)
     assert_same_rows(df, con, QUERY_SQL[name], ordered=name in ORDERED)
+
+
+@pytest.fixture
+def sort_merge_only(spark):
+    """Run as large inputs would: no broadcasts, no run-time re-planning."""
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
+    before = {k: spark.conf.get(k) for k in keys}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("name", sorted(QUERY_SQL))
+def test_query_matches_sql_with_sort_merge_joins(spark, odd, sort_merge_only, name):
+    df = getattr(reports, name)(spark, odd)
+    assert_same_rows(df, duck(odd), QUERY_SQL[name], ordered=name in ORDERED)
