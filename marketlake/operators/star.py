@@ -6,8 +6,10 @@ Design notes for scale:
   meet the orders, so the fact never fans out (items x payments) and each join
   is many-to-one. Spark's partial aggregation combines rows map-side, so even a
   key holding a large share of the rows ships only one partial row per task.
-* Both rollups are keyed by ``order_id``; Spark shuffles each side once on that
-  key and the two left joins reuse the same partitioning.
+* Both rollups are keyed by ``order_id`` and combined first (co-partitioned,
+  no extra shuffle), so the orders meet them in one join whose two inputs
+  are shuffle stages: adaptive execution can split that join when one order
+  id is sent many times.
 """
 
 from __future__ import annotations
@@ -89,11 +91,14 @@ def fact_orders(
     One row per order row, repeats included (a repeated row carries its order's
     rollups again); an order without items or payments keeps NULL rollups.
     """
-    item_r = order_item_rollup(items)
-    pay_r = order_payment_rollup(payments)
+    # Both rollups are keyed and partitioned by order_id, so combining them
+    # costs no extra shuffle; the combined rollup (one narrow row per order)
+    # is then shuffled for the single join with the orders. That join of two
+    # shuffle stages is the shape adaptive execution can split when one order
+    # id is sent many times: the hot key's rows spread over several tasks.
+    rollups = order_item_rollup(items).join(order_payment_rollup(payments), "order_id", "full")
     return (
-        orders.join(item_r, "order_id", "left")
-        .join(pay_r, "order_id", "left")
+        orders.join(rollups, "order_id", "left")
         .withColumns(
             {
                 "purchase_date": day_of("order_purchase_timestamp"),

@@ -41,9 +41,11 @@ def skewed_dir(spark, sf001):
         .otherwise(F.col("customer_id")),
     )
     # One order id sent 300 extra times.
-    extra = spark.range(300).select(F.lit(first_id).alias("order_id")).join(
-        orders.where(F.col("order_id") == first_id).limit(1), "order_id")
-    orders = orders.unionByName(extra.select(*orders.columns))
+    extra = (
+        orders.where(F.col("order_id") == first_id).limit(1)
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(300)))).drop("copy")
+    )
+    orders = orders.unionByName(extra)
     items = read_source(spark, sf001, "order_items")
     hot_seller = items.agg(F.min("seller_id")).first()[0]
     items = items.withColumn(
@@ -74,3 +76,41 @@ def duck_dir(folder):
         con.execute(
             f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{t}/*.parquet')")
     return con
+
+
+def test_hot_order_join_is_split_by_adaptive_execution(spark, sf001):
+    """One order id sent 20,000 times: the order fact's join is split, and exact."""
+    from marketlake.plans.model import Model
+
+    orders = read_source(spark, sf001, "purchase_orders")
+    hot = orders.agg(F.min("order_id")).first()[0]
+    copies = (
+        orders.where(F.col("order_id") == hot).limit(1)
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20000)))).drop("copy")
+    )
+    raw = {t: read_source(spark, sf001, t) for t in ("order_items", "order_payments")}
+    raw["purchase_orders"] = orders.unionByName(copies)
+    # Thresholds scaled down to this sample (identical copies compress to
+    # very small shuffle blocks); large inputs reach the defaults.
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        fact = Model(raw).fact_orders
+        got = fact.collect()
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert "isFinalPlan=true" in plan and "SortMergeJoin(skew=true)" in plan
+    assert len(got) == orders.count() + 20000
+    hot_rows = [r for r in got if r.order_id == hot]
+    assert len({(r.total_items, r.payment_total) for r in hot_rows}) == 1
