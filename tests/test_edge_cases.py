@@ -171,3 +171,12 @@ def test_fact_orders_keeps_repeated_rows_and_counts(spark, odd):
     m = Model.from_folder(spark, odd)
     assert m.fact_orders.count() == m.raw["purchase_orders"].count()
     assert m.fact_orders.where(F.col("delivered_on_time").isNull()).count() == 0
+
+
+def test_path_existence_by_listing(spark, sf0001):
+    from marketlake.sources.raw import _listable, source_exists
+
+    present = os.path.join(sf0001, "purchase_orders.parquet")
+    missing = os.path.join(tempfile.mkdtemp(prefix="run-"), "absent")
+    assert source_exists(spark, present) and _listable(spark, present)
+    assert not source_exists(spark, missing) and not _listable(spark, missing)

@@ -157,6 +157,10 @@ def test_warehouse_publish_lower_cases_and_skips_absent(spark, sf0001):
     assert "order_reviews" not in report and len(report) == 7
     daily = spark.table(f"{wh.database}.daily_marketplace_metrics")
     assert "purchase_date" in daily.columns and all(c == c.lower() for c in daily.columns)
+    from marketlake.sources.tables import warehouse_scan
+
+    scanned = warehouse_scan(spark, f"{wh.database}.fact_orders")
+    assert scanned.count() == report["fact_orders"]
 
 
 def test_back_dated_order_changes_later_days_only_on_full_refresh(spark):
