@@ -335,3 +335,37 @@ def delivery_by_buyer_state(fact_orders: DataFrame, customers: DataFrame) -> Dat
             F.count_if(F.col("lag") > 0).alias("late_orders"),
         )
     )
+
+
+def cohort_retention(fact_orders: DataFrame, buyer: str = "customer_id") -> DataFrame:
+    """Monthly cohorts: the share of each first-purchase month's buyers active later.
+
+    A buyer's cohort is the month of its first dated purchase; for every
+    later month with a purchase, ``months_since`` counts whole months from the
+    cohort. ``buyers`` are the cohort's buyers active that month and
+    ``retention`` their share of the cohort (1 at ``months_since`` 0). Rows
+    without a buyer are left out. Both windows run over at most one row per
+    buyer and month (or per cohort and offset), whatever the order volume.
+    """
+    months = (
+        fact_orders.where(F.col("purchase_date").isNotNull() & F.col(buyer).isNotNull())
+        .select(buyer, F.trunc("purchase_date", "MM").alias("month"))
+        .distinct()
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy(buyer)))
+        .withColumn(
+            "months_since", F.months_between("month", "cohort_month").cast("int")
+        )
+    )
+    counts = months.groupBy("cohort_month", "months_since").agg(
+        F.count(F.lit(1)).alias("buyers")
+    )
+    size = F.max(F.when(F.col("months_since") == 0, F.col("buyers"))).over(
+        Window.partitionBy("cohort_month")
+    )
+    return counts.withColumn("cohort_size", size).select(
+        "cohort_month",
+        "months_since",
+        "buyers",
+        "cohort_size",
+        (F.col("buyers") / F.col("cohort_size")).alias("retention"),
+    )

@@ -372,6 +372,17 @@ SELECT state, count(*) AS delivered_orders, avg(delivered_on_time) AS on_time_ra
   avg(lag) AS avg_days_late, count(*) FILTER (WHERE lag > 0) AS late_orders
 FROM x GROUP BY state""")
 
+COHORT_RETENTION_SQL = with_fact_ctes("""
+, m AS (SELECT DISTINCT customer_id AS b, CAST(date_trunc('month', purchase_date) AS DATE) AS month
+        FROM fo WHERE purchase_date IS NOT NULL AND customer_id IS NOT NULL),
+c AS (SELECT b, min(month) AS cohort_month FROM m GROUP BY b),
+x AS (SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, m.month) AS INT) AS months_since
+      FROM m JOIN c ON m.b = c.b),
+g AS (SELECT cohort_month, months_since, count(*) AS buyers FROM x GROUP BY 1, 2)
+SELECT g.cohort_month, g.months_since, g.buyers, z.buyers AS cohort_size,
+  CAST(g.buyers AS DOUBLE) / z.buyers AS retention
+FROM g JOIN g AS z ON z.cohort_month = g.cohort_month AND z.months_since = 0""")
+
 DIM_CUSTOMERS_SQL = "SELECT * FROM customers"
 DIM_PRODUCTS_SQL = "SELECT * FROM products"
 DIM_SELLERS_SQL = "SELECT * FROM sellers"
@@ -417,4 +428,5 @@ QUERY_SQL: dict[str, str] = {
     "payment_mix_daily": PAYMENT_MIX_DAILY_SQL,
     "seller_state_daily_sales": SELLER_STATE_DAILY_SALES_SQL,
     "delivery_by_buyer_state": DELIVERY_BY_BUYER_STATE_SQL,
+    "cohort_retention": COHORT_RETENTION_SQL,
 }

@@ -129,6 +129,10 @@ def delivery_by_buyer_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.delivery_by_buyer_state(m.fact_orders, m.customers)
 
 
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lake.cohort_retention(_m(spark, source_dir).fact_orders)
+
+
 def payment_mix_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)
     return lake.payment_mix_daily(m.orders, m.payments)
