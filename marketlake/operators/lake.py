@@ -369,3 +369,26 @@ def cohort_retention(fact_orders: DataFrame, buyer: str = "customer_id") -> Data
         "cohort_size",
         (F.col("buyers") / F.col("cohort_size")).alias("retention"),
     )
+
+
+def review_answer_times(reviews: DataFrame) -> DataFrame:
+    """Per review creation day: reviews, answered reviews and days to answer.
+
+    ``avg_days_to_answer`` and ``max_days_to_answer`` measure the time from
+    the creation to the answer timestamp in days (fractions kept) over the
+    reviews that have both; reviews without a creation day are left out.
+    """
+    created = F.col("review_creation_date")
+    answered = F.col("review_answer_timestamp")
+    seconds = F.unix_timestamp(answered) - F.unix_timestamp(created)
+    days = F.when(answered.isNotNull(), seconds / F.lit(86400.0))
+    return (
+        reviews.where(created.isNotNull())
+        .groupBy(day_of("review_creation_date").alias("review_day"))
+        .agg(
+            F.count(F.lit(1)).alias("reviews"),
+            F.count(days).alias("answered"),
+            F.avg(days).alias("avg_days_to_answer"),
+            F.max(days).alias("max_days_to_answer"),
+        )
+    )

@@ -383,6 +383,16 @@ SELECT g.cohort_month, g.months_since, g.buyers, z.buyers AS cohort_size,
   CAST(g.buyers AS DOUBLE) / z.buyers AS retention
 FROM g JOIN g AS z ON z.cohort_month = g.cohort_month AND z.months_since = 0""")
 
+REVIEW_ANSWER_TIMES_SQL = with_fact_ctes("""
+, x AS (SELECT CAST(review_creation_date AS DATE) AS review_day,
+          CASE WHEN review_answer_timestamp IS NOT NULL
+               THEN (epoch(review_answer_timestamp) - epoch(review_creation_date)) / 86400.0
+          END AS days
+        FROM sr WHERE review_creation_date IS NOT NULL)
+SELECT review_day, count(*) AS reviews, count(days) AS answered,
+  avg(days) AS avg_days_to_answer, max(days) AS max_days_to_answer
+FROM x GROUP BY review_day""")
+
 DIM_CUSTOMERS_SQL = "SELECT * FROM customers"
 DIM_PRODUCTS_SQL = "SELECT * FROM products"
 DIM_SELLERS_SQL = "SELECT * FROM sellers"
@@ -429,4 +439,5 @@ QUERY_SQL: dict[str, str] = {
     "seller_state_daily_sales": SELLER_STATE_DAILY_SALES_SQL,
     "delivery_by_buyer_state": DELIVERY_BY_BUYER_STATE_SQL,
     "cohort_retention": COHORT_RETENTION_SQL,
+    "review_answer_times": REVIEW_ANSWER_TIMES_SQL,
 }

@@ -133,6 +133,10 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.cohort_retention(_m(spark, source_dir).fact_orders)
 
 
+def review_answer_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lake.review_answer_times(_m(spark, source_dir).reviews)
+
+
 def payment_mix_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)
     return lake.payment_mix_daily(m.orders, m.payments)
