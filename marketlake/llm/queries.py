@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.byte_pairs import decode_ids, encode_texts
 from marketlake.llm.exact_duplicates import exact_duplicates
+from marketlake.llm.language_model import score_texts
 from marketlake.llm.main_text import extract_main_text
 from marketlake.llm.mixing import mix_sources
 from marketlake.llm.near_duplicates import near_duplicates
+from marketlake.llm.quality_classifier import score_quality
 from marketlake.llm.quality_rules import COUNTS, judge_quality
 
 
@@ -65,3 +67,22 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of all pages."""
     pages = extract_main_text(table(spark, source_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def _remainder(of: int):
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(of))
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality scores of all documents, learnt from four fifths of the labels."""
+    scored = score_quality(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"),
+                           learn=_remainder(5) != 0)
+    return scored.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def language_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log10 probabilities of all documents, learnt from nine tenths of them."""
+    scored = score_texts(table(spark, source_dir, "documents"), learn=_remainder(10) != 0)
+    return scored.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")

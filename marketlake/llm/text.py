@@ -88,20 +88,20 @@ class Words:
     """Where the words of a string column lie; row i has words bounds[i] to bounds[i + 1]."""
 
     def __init__(self, column: pa.Array, lower: bool = False):
-        self.data, rows = utf8_bytes(column)
+        self.data, self.rows = utf8_bytes(column)
         if lower:
             self.data = _LOWER[self.data]
         n = len(self.data)
         inside = ~_SPACE[self.data]
         cut = np.zeros(n + 1, bool)
-        cut[rows] = True
+        cut[self.rows] = True
         before = np.zeros(n, bool)
         before[1:] = inside[:-1]
         self.starts = np.flatnonzero(inside & (~before | cut[:-1]))
         after = np.zeros(n, bool)
         after[:-1] = inside[1:]
         self.ends = np.flatnonzero(inside & (~after | cut[1:])) + 1
-        self.bounds = np.searchsorted(self.starts, rows)
+        self.bounds = np.searchsorted(self.starts, self.rows)
 
     def hashes(self) -> np.ndarray:
         return range_hashes(self.data, self.starts, self.ends)
