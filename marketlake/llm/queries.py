@@ -20,6 +20,7 @@ from marketlake.llm.mixing import mix_sources
 from marketlake.llm.near_duplicates import near_duplicates
 from marketlake.llm.quality_classifier import score_quality
 from marketlake.llm.quality_rules import COUNTS, judge_quality
+from marketlake.llm.repeated_passages import remove_repeated
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -86,3 +87,8 @@ def language_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = score_texts(table(spark, source_dir, "documents"), learn=_remainder(10) != 0)
     return scored.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def passages_removed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What all documents lose and keep when passages of 50 repeated words go."""
+    return remove_repeated(table(spark, source_dir, "documents"))
