@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.llm.joins import splittable_join
 from marketlake.session import workspace
 
 #: Characters of a text that the second level looks at.
@@ -55,4 +56,4 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
 def _with_company(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The rows that share their keys with another row."""
     shared = rows.groupBy(*keys).agg(F.count("*").alias("rows")).where("rows > 1")
-    return rows.join(shared.select(*keys), keys, "left_semi")
+    return splittable_join(rows, shared.select(*keys), keys, "left_semi")

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.graph import components
+from marketlake.llm.joins import splittable_join
 from marketlake.llm.text import Words, mixed, range_hashes, small_batches
 from marketlake.session import workspace
 
@@ -137,7 +138,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
               .dropDuplicates(["node", "shingles"]))
     buckets = firsts.select("node", F.explode("bands").alias("bucket"))
     heads = buckets.groupBy("bucket").agg(F.min("node").alias("head"), F.count("*").alias("members"))
-    placed = buckets.join(heads.where("members > 1"), "bucket").checkpoint()
+    placed = splittable_join(buckets, heads.where("members > 1"), ["bucket"]).checkpoint()
 
     compared = placed.select("node").distinct()
     sketches = firsts.join(compared, "node", "left_semi").select("node", "bands", "sketch")

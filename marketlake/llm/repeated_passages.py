@@ -25,6 +25,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.llm.joins import splittable_join
 from marketlake.llm.text import Words, range_hashes, small_batches
 from marketlake.session import workspace
 
@@ -74,7 +75,7 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
 
     lying = texts.where("key IS NOT NULL").select("whole", F.explode("anchors").alias("anchor"))
     shared = lying.groupBy("anchor").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a < b")
-    wanted = (lying.join(shared.select("anchor"), "anchor", "left_semi").groupBy("whole")
+    wanted = (splittable_join(lying, shared.select("anchor"), ["anchor"], "left_semi").groupBy("whole")
               .agg(F.collect_set("anchor").alias("anchors"))
               .join(firsts, "whole").select(F.col("first").alias("key"), "whole", "anchors"))
 
@@ -104,7 +105,7 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     lain = candidates.mapInArrow(windows, f"key {kind}, at bigint, window bigint")
     owners = (lain.groupBy("window").agg(F.min("key").alias("first"), F.max("key").alias("last"))
               .where("first < last").select("window", "first"))
-    cuts = (lain.join(owners, "window").where("key > first").groupBy("key").agg(F.collect_set("at").alias("cuts")))
+    cuts = (splittable_join(lain, owners, ["window"]).where("key > first").groupBy("key").agg(F.collect_set("at").alias("cuts")))
 
     def cut(batches):
         for batch in small_batches(batches, "text"):
