@@ -26,10 +26,13 @@ def col(c: str | Column) -> Column:
 def parse_time(c: str | Column) -> Column:
     """Raw time text -> timestamp; bad, empty or placeholder text becomes NULL.
 
-    Surrounding white space is ignored. The wall-clock value is kept as written
-    (parsed in the session time zone and shown back in it).
+    Surrounding white space of any kind is ignored; what is left must have the
+    layout's exact digits. The wall-clock value is kept as written (parsed in the
+    session time zone and shown back in it).
     """
-    return F.try_to_timestamp(F.trim(col(c)), F.lit(TIME_FORMAT))
+    text = F.btrim(col(c).cast("string"), F.lit(" \t\n\r\f\v"))
+    exact = text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    return F.when(exact, F.try_to_timestamp(text, F.lit(TIME_FORMAT)))
 
 
 def day_of(c: str | Column) -> Column:

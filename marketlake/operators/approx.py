@@ -104,11 +104,11 @@ def approx_buyers_by_state(
 
 
 def run_approx_daily_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx_daily_active_customers(Model.from_folder(spark, source_dir).fact_orders)
+    return approx_daily_active_customers(Model.from_folder(spark, source_dir).dated_orders)
 
 
 def run_approx_daily_median_payment(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx_daily_median_payment(Model.from_folder(spark, source_dir).fact_orders)
+    return approx_daily_median_payment(Model.from_folder(spark, source_dir).paid_orders)
 
 
 def run_approx_top_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -117,4 +117,4 @@ def run_approx_top_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_approx_buyers_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     m = Model.from_folder(spark, source_dir)
-    return approx_buyers_by_state(m.fact_orders, m.customers)
+    return approx_buyers_by_state(m.dated_orders, m.customers)

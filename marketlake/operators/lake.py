@@ -73,18 +73,21 @@ def lake_repeat_customers(fact_orders: DataFrame, buyer: str = "customer_id") ->
     )
 
 
-def daily_marketplace_metrics(fact_orders: DataFrame, reviews: DataFrame) -> DataFrame:
+def daily_marketplace_metrics(
+    fact_orders: DataFrame, reviews: DataFrame, dated_orders: DataFrame | None = None
+) -> DataFrame:
     """The lake's wide daily table: sales, delivery, reviews and repeat purchases.
 
     Days come from the orders; reviews of days without orders are dropped. A
     NULL purchase day matches no review day. Missing ``avg_review``,
     ``repeat_customers`` and ``repeat_purchase_pct`` become 0. The NULL
     customer counts among repeats but not among active customers, so
-    ``repeat_purchase_pct`` may exceed 1.
+    ``repeat_purchase_pct`` may exceed 1. ``dated_orders`` may give the same order
+    rows without payments, for the part that needs none.
     """
     daily = lake_daily_orders(fact_orders)
     rev = lake_daily_reviews(reviews).where(F.col("review_day").isNotNull())
-    rep = lake_repeat_customers(fact_orders)
+    rep = lake_repeat_customers(fact_orders if dated_orders is None else dated_orders)
     joined = (
         daily.join(rev, daily["purchase_date"] == rev["review_day"], "left")
         .drop("review_day")

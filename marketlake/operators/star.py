@@ -83,6 +83,27 @@ def on_time_flag(delivered: str = "order_delivered_customer_date",
     )
 
 
+def dated_orders(orders: DataFrame) -> DataFrame:
+    """Silver order rows with their purchase day and on-time flag.
+
+    All that metrics without items or payments need, so that they read one table.
+    """
+    return orders.withColumns(
+        {"purchase_date": day_of("order_purchase_timestamp"), "delivered_on_time": on_time_flag()}
+    )
+
+
+def paid_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Dated order rows with their order's ``payment_total`` (NULL without payments).
+
+    The key is joined as a struct: the payments are then shuffled again for the
+    join, which lets adaptive execution split an order id that is sent very often.
+    """
+    key = F.struct("order_id").alias("order_key")
+    paid = order_payment_rollup(payments).select(key, "payment_total")
+    return dated_orders(orders).select("*", key).join(paid, "order_key", "left").drop("order_key")
+
+
 def fact_orders(
     orders: DataFrame, items: DataFrame, payments: DataFrame
 ) -> DataFrame:
@@ -97,15 +118,7 @@ def fact_orders(
     # shuffle stages is the shape adaptive execution can split when one order
     # id is sent many times: the hot key's rows spread over several tasks.
     rollups = order_item_rollup(items).join(order_payment_rollup(payments), "order_id", "full")
-    return (
-        orders.join(rollups, "order_id", "left")
-        .withColumns(
-            {
-                "purchase_date": day_of("order_purchase_timestamp"),
-                "delivered_on_time": on_time_flag(),
-            }
-        )
-    )
+    return dated_orders(orders.join(rollups, "order_id", "left"))
 
 
 def fact_order_items(items: DataFrame) -> DataFrame:

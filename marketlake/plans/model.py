@@ -92,10 +92,18 @@ class Model:
     def fact_orders(self) -> DataFrame:
         return star.fact_orders(self.orders, self.items, self.payments)
 
+    @cached_property
+    def dated_orders(self) -> DataFrame:
+        return star.dated_orders(self.orders)
+
+    @cached_property
+    def paid_orders(self) -> DataFrame:
+        return star.paid_orders(self.orders, self.payments)
+
     @cached_property
     def fact_items(self) -> DataFrame:
         return star.fact_order_items(self.items)
 
     @cached_property
     def dim_dates(self) -> DataFrame:
-        return star.dim_dates(self.fact_orders)
+        return star.dim_dates(self.dated_orders)

@@ -84,7 +84,7 @@ def sellers_with_geokey(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # lake family
 def lake_daily_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lake.lake_daily_orders(_m(spark, source_dir).fact_orders)
+    return lake.lake_daily_orders(_m(spark, source_dir).paid_orders)
 
 
 def lake_daily_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -92,45 +92,45 @@ def lake_daily_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lake_repeat_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lake.lake_repeat_customers(_m(spark, source_dir).fact_orders)
+    return lake.lake_repeat_customers(_m(spark, source_dir).dated_orders)
 
 
 def daily_marketplace_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)
-    return lake.daily_marketplace_metrics(m.fact_orders, m.reviews)
+    return lake.daily_marketplace_metrics(m.paid_orders, m.reviews, m.dated_orders)
 
 
 def on_time_among_delivered(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lake.on_time_among_delivered(_m(spark, source_dir).fact_orders)
+    return lake.on_time_among_delivered(_m(spark, source_dir).dated_orders)
 
 
 def monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)
-    return lake.monthly_sales(m.fact_orders, m.dim_dates)
+    return lake.monthly_sales(m.paid_orders, m.dim_dates)
 
 
 def category_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)
-    return lake.category_daily_sales(m.fact_orders, m.fact_items, m.products)
+    return lake.category_daily_sales(m.dated_orders, m.fact_items, m.products)
 
 
 def customer_state_daily_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)
-    return lake.customer_state_daily_orders(m.fact_orders, m.customers)
+    return lake.customer_state_daily_orders(m.paid_orders, m.customers)
 
 
 def seller_state_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)
-    return lake.seller_state_daily_sales(m.fact_orders, m.fact_items, m.sellers)
+    return lake.seller_state_daily_sales(m.dated_orders, m.fact_items, m.sellers)
 
 
 def delivery_by_buyer_state(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)
-    return lake.delivery_by_buyer_state(m.fact_orders, m.customers)
+    return lake.delivery_by_buyer_state(m.dated_orders, m.customers)
 
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lake.cohort_retention(_m(spark, source_dir).fact_orders)
+    return lake.cohort_retention(_m(spark, source_dir).dated_orders)
 
 
 def review_answer_times(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -145,37 +145,37 @@ def payment_mix_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 # serving family, over every purchase day
 def serving_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)
-    return serving.serving_daily_sales(m.fact_orders, m.fact_items)
+    return serving.serving_daily_sales(m.dated_orders, m.fact_items)
 
 
 def serving_delivery_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)
-    return serving.serving_delivery_kpis(m.fact_orders)
+    return serving.serving_delivery_kpis(m.dated_orders)
 
 
 def serving_review_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)
-    return serving.serving_review_kpis(m.reviews, serving.purchase_days(m.fact_orders))
+    return serving.serving_review_kpis(m.reviews, serving.purchase_days(m.dated_orders))
 
 
 def serving_daily_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)
-    return serving.serving_daily_customer(m.fact_orders)
+    return serving.serving_daily_customer(m.dated_orders)
 
 
 def serving_seller_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)
-    return serving.serving_seller_kpis(m.fact_orders, m.fact_items, m.reviews)
+    return serving.serving_seller_kpis(m.dated_orders, m.fact_items, m.reviews)
 
 
 def person_daily_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)
-    return serving.person_daily_customer(m.fact_orders, m.customers)
+    return serving.person_daily_customer(m.dated_orders, m.customers)
 
 
 def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)
-    return serving.seller_scorecard(m.fact_orders, m.fact_items, m.reviews, m.sellers)
+    return serving.seller_scorecard(m.dated_orders, m.fact_items, m.reviews, m.sellers)
 
 
 # snapshot family
@@ -199,8 +199,8 @@ def snapshot_review_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 def family_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)
     return lake.family_reconciliation(
-        lake.lake_daily_orders(m.fact_orders),
-        serving.serving_daily_sales(m.fact_orders, m.fact_items),
+        lake.lake_daily_orders(m.paid_orders),
+        serving.serving_daily_sales(m.dated_orders, m.fact_items),
         snapshot.snapshot_daily_sales(m.orders, m.items, m.payments),
     )
 

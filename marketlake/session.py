@@ -9,6 +9,7 @@ is a fresh local folder set up for it.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -31,6 +32,8 @@ def workspace(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if not current:
         configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("on a cluster, set spark.checkpoint.dir to a folder that all machines share")
         base = configured or tempfile.mkdtemp(prefix="marketlake-")
         sc.setCheckpointDir(base)
         current = sc.getCheckpointDir()
