@@ -40,11 +40,13 @@ def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Repeats or drops documents so that the sources come near their target shares.
 
     A document comes as often as the mix takes its words, to the nearest whole.
+    Rows that repeat an id, or have none, each come as often as they do on average.
     """
-    taken = (mix_sources(docs).where("size > 0")
-             .withColumn("times", F.round(F.col("taken") / F.col("size")).cast("int"))
-             .where("times > 0").select("doc_id", "times"))
-    return (docs.join(taken, "doc_id").withColumn("_time", F.explode(F.sequence(F.lit(1), "times")))
+    taken = (mix_sources(docs).groupBy(F.col("doc_id").alias("id"))
+             .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("times"))
+             .where("times > 0"))
+    return (docs.join(taken, docs["doc_id"].eqNullSafe(taken["id"]))
+            .select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), "times")))
             .select(docs.columns))
 
 
