@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.functions.joins import look_up
 from marketlake.plans.model import Model
 from marketlake.session import workspace
 
@@ -86,18 +87,10 @@ def approx_buyers_by_state(
     """Estimated distinct persons with orders, per buyer state (NULL state included).
 
     The person and state come from the order's customer; orders without a
-    known customer have NULL for both. Orders with a NULL account skip the
-    lookup join, so they cannot pile up in one join task.
+    known customer have NULL for both.
     """
     people = customers.select("customer_id", "customer_unique_id", "state")
-    known = fact_orders.where(F.col("customer_id").isNotNull()).select("customer_id")
-    unknown = fact_orders.where(F.col("customer_id").isNull()).select(
-        F.lit(None).cast("string").alias("customer_unique_id"),
-        F.lit(None).cast("string").alias("state"),
-    )
-    rows = known.join(people, "customer_id", "left").select(
-        "customer_unique_id", "state"
-    ).unionByName(unknown)
+    rows = look_up(fact_orders.select("order_id", "customer_id"), people, "customer_id", spread_by="order_id")
     return rows.groupBy("state").agg(
         approx_distinct("customer_unique_id", lg_k).alias("approx_persons")
     )

@@ -17,6 +17,7 @@ from marketlake.functions.expressions import (
     ratio_or_null,
     ratio_or_zero,
 )
+from marketlake.functions.joins import look_up
 
 
 def lake_daily_orders(fact_orders: DataFrame) -> DataFrame:
@@ -128,19 +129,19 @@ def monthly_sales(fact_orders: DataFrame, dates: DataFrame) -> DataFrame:
     """Calendar-month rollup of lake sales through the date dimension.
 
     Distinct orders and buyers are counted over the month, not summed from
-    days. The date dimension is one row per day, so the join never fans out.
+    days. The fact is grouped by month first; only months meet the date dimension.
     """
-    dated = fact_orders.where(F.col("purchase_date").isNotNull()).join(
-        dates.select(F.col("date").alias("purchase_date"), "year", "month"),
-        "purchase_date",
-    )
+    first = F.trunc("purchase_date", "MM")
+    months = dates.select(F.trunc("date", "MM").alias("first"), "year", "month").distinct()
     return (
-        dated.groupBy("year", "month")
+        fact_orders.where(F.col("purchase_date").isNotNull())
+        .groupBy(first.alias("first"))
         .agg(
             F.count_distinct("order_id").alias("orders"),
             F.sum("payment_total").alias("gmv"),
             F.count_distinct("customer_id").alias("active_customers"),
         )
+        .join(months, "first")
         .withColumn("aov", ratio_or_null("gmv", "orders"))
         .select("year", "month", "orders", "gmv", "active_customers", "aov")
     )
@@ -185,19 +186,14 @@ def customer_state_daily_orders(
 ) -> DataFrame:
     """Daily orders, buyers and payment GMV per buyer state (NULL state included).
 
-    Orders without a customer skip the lookup join (their state is NULL), so
-    they never hash into a single join task.
+    Orders without a customer have a NULL state.
     """
     states = customers.select("customer_id", "state")
     dated = fact_orders.where(F.col("purchase_date").isNotNull()).select(
         "purchase_date", "order_id", "customer_id", "payment_total"
     )
-    known = dated.where(F.col("customer_id").isNotNull()).join(states, "customer_id", "left")
-    unknown = dated.where(F.col("customer_id").isNull()).withColumn(
-        "state", F.lit(None).cast("string")
-    )
     return (
-        known.unionByName(unknown)
+        look_up(dated, states, "customer_id", spread_by="order_id")
         .groupBy("purchase_date", "state")
         .agg(
             F.count_distinct("order_id").alias("orders"),
@@ -214,7 +210,7 @@ def family_reconciliation(
 
     Inputs are the three daily sales tables (lake, serving, snapshot); values
     are copied, and a family without a row for a date shows NULL. Each input
-    holds one row per day, so the joins are one-to-one on the date.
+    holds one row per day and is read once.
     """
     lk = lake_daily.where(F.col("purchase_date").isNotNull()).select(
         F.col("purchase_date").alias("date"),
@@ -231,16 +227,11 @@ def family_reconciliation(
         F.col("orders_cnt").alias("snapshot_orders"),
         F.col("gmv").alias("snapshot_gmv"),
     )
-    dates = lk.select("date").union(sv.select("date")).union(sn.select("date")).distinct()
-    return (
-        dates.join(lk, "date", "left")
-        .join(sv, "date", "left")
-        .join(sn, "date", "left")
-        .select(
-            "date", "lake_orders", "lake_gmv", "serving_orders", "serving_gmv",
-            "snapshot_orders", "snapshot_gmv",
-        )
-    )
+    values = [
+        "lake_orders", "lake_gmv", "serving_orders", "serving_gmv", "snapshot_orders", "snapshot_gmv",
+    ]
+    side_by_side = lk.unionByName(sv, allowMissingColumns=True).unionByName(sn, allowMissingColumns=True)
+    return side_by_side.groupBy("date").agg(*(F.max(c).alias(c) for c in values))
 
 
 def payment_mix_daily(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -275,19 +266,19 @@ def seller_state_daily_sales(
 
     Each dated fact row pairs with every item row of its order, as in the
     serving sales. Items are reduced per (order, state) and fact rows per
-    (order, day) first, so the join is on unique keys and a hot seller or
-    order never becomes one large join group.
+    (order, day) first, so their join is on unique keys. The join with the
+    sellers has one row per order of a seller; adaptive execution splits a
+    seller with very many.
     """
     states = sellers.select("seller_id", F.col("state").alias("seller_state"))
     items = fact_items.select("order_id", "seller_id", "price")
-    known = items.where(F.col("seller_id").isNotNull()).join(states, "seller_id", "left")
-    unknown = items.where(F.col("seller_id").isNull()).withColumn(
-        "seller_state", F.lit(None).cast("string")
+    per_order_seller = items.groupBy("order_id", "seller_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("price").alias("price")
     )
     per_order_state = (
-        known.unionByName(unknown)
+        look_up(per_order_seller, states, "seller_id", spread_by="order_id")
         .groupBy("order_id", "seller_state")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("price"))
+        .agg(F.sum("n").alias("n"), F.sum("price").alias("price"))
     )
     copies = (
         fact_orders.where(F.col("purchase_date").isNotNull())
@@ -312,10 +303,10 @@ def delivery_by_buyer_state(fact_orders: DataFrame, customers: DataFrame) -> Dat
     mean lake on-time flag over those rows, ``avg_days_late`` the mean whole
     days past the estimated date (0 when early or without an estimate) and
     ``late_orders`` the rows delivered on a later date than estimated. The
-    state is the buyer's (NULL when unknown); rows without a customer skip
-    the lookup join.
+    state is the buyer's (NULL when unknown).
     """
     delivered = fact_orders.where(F.col("order_delivered_customer_date").isNotNull()).select(
+        "order_id",
         "customer_id",
         "delivered_on_time",
         F.coalesce(
@@ -324,12 +315,8 @@ def delivery_by_buyer_state(fact_orders: DataFrame, customers: DataFrame) -> Dat
         ).alias("lag"),
     )
     states = customers.select("customer_id", "state")
-    known = delivered.where(F.col("customer_id").isNotNull()).join(states, "customer_id", "left")
-    unknown = delivered.where(F.col("customer_id").isNull()).withColumn(
-        "state", F.lit(None).cast("string")
-    )
     return (
-        known.unionByName(unknown)
+        look_up(delivered, states, "customer_id", spread_by="order_id")
         .groupBy("state")
         .agg(
             F.count(F.lit(1)).alias("delivered_orders"),

@@ -29,6 +29,7 @@ from marketlake.functions.expressions import (
     ratio_or_zero,
     strict_score,
 )
+from marketlake.functions.joins import look_up
 
 
 def purchase_days(fact_orders: DataFrame) -> DataFrame:
@@ -41,11 +42,13 @@ def purchase_days(fact_orders: DataFrame) -> DataFrame:
 
 
 def days_frame(spark: SparkSession, days) -> DataFrame:
-    """Turn a list of dates (or date strings) into a ``date_key`` frame."""
-    rows = [(str(d),) for d in days]
-    return spark.createDataFrame(rows, "d string").select(
-        F.to_date("d").alias("date_key")
-    )
+    """Turn a list of dates (or date strings) into a ``date_key`` frame.
+
+    Spark sees from its plan that it is small, so joins with it don't shuffle
+    the other side by day.
+    """
+    listed = F.array(*[F.lit(str(d)) for d in days]).cast("array<date>")
+    return spark.range(1).select(F.explode(listed).alias("date_key"))
 
 
 def _facts_on_days(fact_orders: DataFrame, days: DataFrame | None) -> DataFrame:
@@ -69,6 +72,11 @@ def _order_copies(fact_orders: DataFrame, days: DataFrame | None) -> DataFrame:
     )
 
 
+def _of_orders(rows: DataFrame, copies: DataFrame, days: DataFrame | None) -> DataFrame:
+    """The rows of these orders; all rows when no days are requested."""
+    return rows if days is None else rows.join(copies.select("order_id"), "order_id", "left_semi")
+
+
 def serving_daily_sales(
     fact_orders: DataFrame, fact_items: DataFrame, days: DataFrame | None = None
 ) -> DataFrame:
@@ -78,12 +86,13 @@ def serving_daily_sales(
     row counts its items again; orders without items still count as orders.
     The item rows' own date is not used.
     """
-    items = fact_items.groupBy("order_id").agg(
+    copies = _order_copies(fact_orders, days)
+    items = _of_orders(fact_items, copies, days).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("price").alias("price"),
         F.sum("freight_value").alias("freight"),
     )
-    per_order = _order_copies(fact_orders, days).join(items, "order_id", "left")
+    per_order = copies.join(items, "order_id", "left")
     c = F.col("copies")
     agg = per_order.groupBy("date_key").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -138,7 +147,6 @@ def serving_review_kpis(reviews: DataFrame, days: DataFrame) -> DataFrame:
     agg = (
         reviews.withColumn("date_key", day_of("review_creation_date"))
         .where(F.col("date_key").isNotNull())
-        .join(days, "date_key", "left_semi")
         .groupBy("date_key")
         .agg(
             F.avg(score).alias("avg_score"),
@@ -233,8 +241,7 @@ def person_daily_customer(
     """As :func:`serving_daily_customer`, but a buyer is a person, not an account.
 
     The person is ``customer_unique_id`` of the order's customer; an order
-    without a known customer has a NULL person. Rows with a NULL account skip
-    the lookup join, so they never pile up in one join task.
+    without a known customer has a NULL person.
     """
     dated = fact_orders.where(F.col("purchase_date").isNotNull()).select(
         "customer_id", F.col("purchase_date").alias("date_key")
@@ -242,13 +249,9 @@ def person_daily_customer(
     # One row per (account, day) before the lookup keeps the join small.
     acct_days = dated.distinct()
     persons = customers.select("customer_id", "customer_unique_id")
-    known = acct_days.where(F.col("customer_id").isNotNull()).join(
-        persons, "customer_id", "left"
+    person_days = look_up(acct_days, persons, "customer_id", spread_by="date_key").select(
+        "customer_unique_id", "date_key"
     )
-    unknown = acct_days.where(F.col("customer_id").isNull()).withColumn(
-        "customer_unique_id", F.lit(None).cast("string")
-    )
-    person_days = known.unionByName(unknown).select("customer_unique_id", "date_key")
     if days is None:
         ranked = buyer_day_ranks(person_days, "customer_unique_id")
     else:
@@ -269,19 +272,14 @@ def seller_item_review_parts(
     definition). Everything is reduced per order first, so joins are on unique
     keys and a hot order or seller never forms a single large join group.
     """
-    fo = fact_orders.where(F.col("purchase_date").isNotNull()).withColumnRenamed(
-        "purchase_date", "date_key"
-    )
-    if days is not None:
-        fo = fo.join(days, "date_key", "left_semi")
-    copies = fo.groupBy("order_id", "date_key").agg(F.count(F.lit(1)).alias("copies"))
-    seller_items = fact_items.groupBy("order_id", "seller_id").agg(
+    copies = _order_copies(fact_orders, days)
+    seller_items = _of_orders(fact_items, copies, days).groupBy("order_id", "seller_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("price").alias("price")
     )
     parts = copies.join(seller_items, "order_id")
     if reviews is not None:
         score = strict_score("review_score")
-        per_order_reviews = reviews.groupBy("order_id").agg(
+        per_order_reviews = _of_orders(reviews, copies, days).groupBy("order_id").agg(
             F.sum(score).alias("score_sum"), F.count(score).alias("score_n")
         )
         parts = parts.join(per_order_reviews, "order_id", "left")

@@ -1,8 +1,8 @@
 """Table sinks: whole-table replacement, date-partitioned tables, keyed stores.
 
 All writes go through Spark's file commit protocol, so a task lost mid-write
-is retried and a job either commits or leaves the previous files for the next
-run to replace. Nothing here deletes a path on its own: replacement is done by
+is retried. An overwrite removes the previous files first: after a stop, run
+the job again. Nothing here deletes a path on its own: replacement is done by
 Spark's overwrite modes on paths the caller names as table locations.
 """
 
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.schemas import ddl
-from marketlake.session import workspace
 from marketlake.sources.raw import source_exists
 
 _NAME = re.compile(r"\A[A-Za-z_][A-Za-z0-9_]*\Z")
@@ -210,7 +209,8 @@ class TableStore:
             self.spark.sql(f"REFRESH TABLE {self.name(table)}")
             return
         self.ensure(table, schema, True)
-        partitioned_write(with_period(data, key), self.location(table), PERIOD)
+        self._write_pending(table, None)
+        self._write_months(with_period(data, key), self.location(table), "static")
         # External table: dropping the catalog entry keeps the files, and
         # re-creating it lists exactly the partitions now on disk.
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
@@ -227,20 +227,25 @@ class TableStore:
         """Replace exactly the rows of ``days`` with the rows of ``df`` for them.
 
         Only the months holding those days are rewritten: their other days'
-        rows are read back, merged with the new rows and checkpointed (which
-        cuts the plan's dependence on the files about to be replaced), then
-        swapped in by a dynamic partition overwrite. A month left without
-        rows is cleared by a static partition overwrite, so an emptied day
-        disappears. Days outside ``days`` keep their rows unchanged.
-        ``days`` is the caller's list of dates, so its size is known.
+        rows are read back, merged with the new rows and stored in a table of
+        their own beside this one, then swapped in by a dynamic partition
+        overwrite. That overwrite removes a month's files before it moves the
+        new ones in. If it is stopped in between, the next replacement first
+        repeats it from the stored rows, so no day is lost.
+
+        A month left without rows is cleared by a static partition overwrite,
+        so an emptied day disappears. Days outside ``days`` keep their rows
+        unchanged. ``days`` is the caller's list of dates, so its size is known.
+        One replacement of a table runs at a time.
         """
         wanted = sorted({str(d) for d in days})
         months = sorted({d[:7] + "-01" for d in wanted})
         self.ensure(table, schema, True)
+        stored = T.StructType(schema.fields + [T.StructField(PERIOD, T.DateType())])
+        self._finish_replacement(table, stored)
         cols = [F.col(f.name).cast(f.dataType) for f in schema.fields]
         new = df.select(*cols).where(F.col(key).isin(wanted))
         if source_exists(self.spark, self.location(table)):
-            stored = T.StructType(schema.fields + [T.StructField(PERIOD, T.DateType())])
             kept = (
                 self.spark.read.schema(stored)
                 .parquet(self.location(table))
@@ -248,16 +253,8 @@ class TableStore:
                 .select(*cols)
             )
             new = kept.unionByName(new)
-        workspace(self.spark)
-        merged = with_period(new, key).checkpoint()
-        (
-            merged.repartition(max(1, min(len(months), _parallelism(self.spark))), PERIOD)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PERIOD)
-            .parquet(self.location(table))
-        )
-        present = {str(r[0]) for r in merged.select(PERIOD).distinct().collect()}
+        self._write_pending(table, with_period(new, key))
+        present = self._finish_replacement(table, stored)
         self._recover(table)
         no_rows = ", ".join(
             f"CAST(NULL AS {f.dataType.simpleString()}) AS {_ident(f.name)}"
@@ -270,6 +267,43 @@ class TableStore:
                 f"SELECT {no_rows} WHERE 1 = 0"
             )
 
+    def _write_months(self, df: DataFrame, path: str, mode: str) -> None:
+        """Write rows by month; adaptive execution gives a large month several tasks."""
+        (
+            df.hint("rebalance", PERIOD)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", mode)
+            .partitionBy(PERIOD)
+            .parquet(path)
+        )
+
+    def _pending(self, table: str) -> str:
+        """Where the rows of a replacement lie until it is finished."""
+        return os.path.join(self.root, f"{table}__pending")
+
+    def _write_pending(self, table: str, rows: DataFrame | None) -> None:
+        """Store the rows about to be swapped in, or note that there are none left."""
+        path = self._pending(table)
+        if rows is not None:
+            parquet_overwrite(rows, path)
+        elif source_exists(self.spark, path):
+            parquet_overwrite(self.spark.createDataFrame([], f"{PERIOD} date"), path)
+
+    def _finish_replacement(self, table: str, stored: T.StructType) -> set[str]:
+        """Swap in the stored rows of a replacement, if any; returns their months.
+
+        Rows whose own write was stopped don't count: the table is then untouched.
+        """
+        path = self._pending(table)
+        if not source_exists(self.spark, os.path.join(path, "_SUCCESS")):
+            return set()
+        rows = self.spark.read.schema(stored).parquet(path)
+        months = {str(r[0]) for r in rows.select(PERIOD).distinct().collect()}
+        if months:
+            self._write_months(rows, self.location(table), "dynamic")
+            self._write_pending(table, None)
+        return months
+
 
 def materialize_snapshot(
     store: TableStore, table: str, df: DataFrame, order_col: str = "date"

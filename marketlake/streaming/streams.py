@@ -22,10 +22,8 @@ from pyspark.sql import functions as F
 from marketlake.functions.expressions import day_of, lenient_score, parse_time
 from marketlake.operators import lake, serving, silver, star
 from marketlake.operators.snapshot import review_kpis_from_sums
-from marketlake.plans.jobs import materialize
 from marketlake.schemas import RAW_SCHEMAS, SERVING_SCHEMAS
-from marketlake.session import run_database, run_folder, workspace
-from marketlake.sources.raw import read_source, source_exists
+from marketlake.sources.raw import source_exists
 from marketlake.sources.tables import PERIOD, TableStore, sorted_overwrite, with_period
 
 
@@ -116,23 +114,48 @@ def _arrived_on_days(spark: SparkSession, arrived_path: str, days: list) -> Data
     return spark.read.parquet(arrived_path).where(cond).drop(PERIOD, "batch_id")
 
 
+VERSION = "version"
+
+
+def read_latest(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """The newest version of a small table that a stream keeps at ``path``.
+
+    ``before`` looks at earlier versions only. A version is one file, which is
+    either there as a whole or not at all.
+    """
+    versions = spark.read.parquet(path)
+    if before is not None:
+        versions = versions.where(F.col(VERSION) < before)
+    newest = versions.agg(F.max(VERSION)).first()[0]
+    return versions.where(F.col(VERSION).eqNullSafe(F.lit(newest))).drop(VERSION)
+
+
 def _replace_day_rows(
-    spark: SparkSession, path: str, new_rows: DataFrame, days: list, key: str
+    spark: SparkSession, path: str, new_rows: DataFrame, days: list, key: str, version: int
 ) -> None:
     """Swap the rows of ``days`` in a small one-row-per-day table at ``path``.
 
-    The table holds one row per day, so it is merged and rewritten whole; the
-    merge is checkpointed first because it reads the files it replaces.
+    The result is written whole as a new version, so a stop while writing leaves
+    the last one in place, and a replayed batch starts from the same version as
+    before. Folders of old versions may be removed at any time.
     """
-    if source_exists(spark, path):
+    if _has_files(spark, path):
         dated = [d for d in days if d is not None]
         replaced = F.col(key).isin(dated) if dated else F.lit(False)
         if any(d is None for d in days):
             replaced = replaced | F.col(key).isNull()
-        kept = spark.read.parquet(path).where(~F.coalesce(replaced, F.lit(False)))
+        kept = read_latest(spark, path, before=version).where(~F.coalesce(replaced, F.lit(False)))
         new_rows = kept.unionByName(new_rows)
-    workspace(spark)
-    sorted_overwrite(new_rows.checkpoint(), path, key)
+    sorted_overwrite(new_rows, os.path.join(path, f"{VERSION}={version}"), key)
+
+
+def _has_files(spark: SparkSession, path: str) -> bool:
+    """Whether any version was ever finished."""
+    if not source_exists(spark, path):
+        return False
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option(
+        "pathGlobFilter", "*.parquet").load(path)
+    return not files.select("path").isEmpty()
 
 
 # 2. lake daily orders, kept current
@@ -150,7 +173,7 @@ def stream_lake_daily_orders(
     Each batch stores its rows, then recomputes only the purchase days it
     touched (late rows for old days included) from all rows stored so far,
     joined with the static item and payment rollups, and swaps those days'
-    rows into the output.
+    rows into the output, which :func:`read_latest` reads.
     """
     spark = stream.sparkSession
 
@@ -167,7 +190,7 @@ def stream_lake_daily_orders(
             .withColumn("delivered_on_time", star.on_time_flag())
         )
         _replace_day_rows(
-            spark, output_path, lake.lake_daily_orders(fact), days, "purchase_date"
+            spark, output_path, lake.lake_daily_orders(fact), days, "purchase_date", batch_id
         )
 
     writer = (
@@ -278,84 +301,3 @@ def stream_hourly_orders(
         .option("checkpointLocation", checkpoint)
     )
     return _run(writer, available_now)
-
-
-# runs over a folder of exports: the export file of the table is the stream
-def _glob(table: str) -> str:
-    return f"{table}.parquet"
-
-
-def run_stream_silver_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    folder = run_folder(spark, "stream-silver")
-    out = os.path.join(folder, "silver_orders")
-    stream_silver_orders(
-        file_stream(spark, source_dir, "purchase_orders", _glob("purchase_orders")),
-        out,
-        os.path.join(folder, "checkpoint"),
-    )
-    return spark.read.parquet(out)
-
-
-def run_stream_lake_daily_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    folder = run_folder(spark, "stream-lake")
-    items = materialize(
-        star.order_item_rollup(read_source(spark, source_dir, "order_items")),
-        os.path.join(folder, "items_rollup"),
-    )
-    payments = materialize(
-        star.order_payment_rollup(read_source(spark, source_dir, "order_payments")),
-        os.path.join(folder, "payments_rollup"),
-    )
-    out = os.path.join(folder, "lake_daily_orders")
-    stream_lake_daily_orders(
-        file_stream(spark, source_dir, "purchase_orders", _glob("purchase_orders")),
-        items,
-        payments,
-        os.path.join(folder, "arrived"),
-        out,
-        os.path.join(folder, "checkpoint"),
-    )
-    return spark.read.parquet(out).select(
-        "purchase_date", "orders", "gmv", "active_customers", "on_time_pct", "aov"
-    )
-
-
-def run_stream_serving_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
-    folder = run_folder(spark, "stream-serving")
-    items = materialize(
-        star.fact_order_items(read_source(spark, source_dir, "order_items")),
-        os.path.join(folder, "fact_order_items"),
-    )
-    store = TableStore(spark, os.path.join(folder, "serving"), run_database("serving"))
-    stream_serving_restatement(
-        file_stream(spark, source_dir, "purchase_orders", _glob("purchase_orders")),
-        items,
-        os.path.join(folder, "arrived"),
-        store,
-        os.path.join(folder, "checkpoint"),
-    )
-    return store.read("daily_sales", SERVING_SCHEMAS["daily_sales"]).select(
-        "date_key", "orders", "items", "gmv", "freight", "aov"
-    )
-
-
-def run_stream_snapshot_review_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    folder = run_folder(spark, "stream-reviews")
-    out = os.path.join(folder, "review_kpis")
-    stream_snapshot_review_kpis(
-        file_stream(spark, source_dir, "order_reviews", _glob("order_reviews")),
-        out,
-        os.path.join(folder, "checkpoint"),
-    )
-    return spark.read.parquet(out)
-
-
-def run_stream_hourly_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    folder = run_folder(spark, "stream-hourly")
-    out = os.path.join(folder, "hourly_orders")
-    stream_hourly_orders(
-        file_stream(spark, source_dir, "purchase_orders", _glob("purchase_orders")),
-        out,
-        os.path.join(folder, "checkpoint"),
-    )
-    return spark.read.parquet(out)

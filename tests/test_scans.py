@@ -19,6 +19,11 @@ SCANS = {
     approx.run_approx_daily_median_payment: ["order_payments", "purchase_orders"],
     reports.serving_daily_sales: ["order_items", "purchase_orders"],
     reports.daily_marketplace_metrics: ["order_payments", "order_reviews", "purchase_orders", "purchase_orders"],
+    reports.person_daily_customer: ["customers", "purchase_orders"],
+    reports.customer_state_daily_orders: ["customers", "order_payments", "purchase_orders"],
+    reports.delivery_by_buyer_state: ["customers", "purchase_orders"],
+    approx.run_approx_buyers_by_state: ["customers", "purchase_orders"],
+    reports.seller_state_daily_sales: ["order_items", "purchase_orders", "sellers"],
 }
 
 

@@ -83,10 +83,10 @@ def test_lake_stream_restates_days_of_late_rows(spark, sf0001, chunks):
     for i, c in enumerate(chunks[:3]):
         land(c, landing, i)
     streams.stream_lake_daily_orders(landed_file_stream(spark, landing), *args)
-    partial = {r.purchase_date: r.orders for r in spark.read.parquet(out).collect()}
+    partial = {r.purchase_date: r.orders for r in streams.read_latest(spark, out).collect()}
     land(chunks[3], landing, 3)
     streams.stream_lake_daily_orders(landed_file_stream(spark, landing), *args)
-    final = spark.read.parquet(out).select(
+    final = streams.read_latest(spark, out).select(
         "purchase_date", "orders", "gmv", "active_customers", "on_time_pct", "aov")
     expected = lake.lake_daily_orders(m.fact_orders).select(*final.columns)
     assert rows(final) == rows(expected)
@@ -203,5 +203,34 @@ def test_replayed_batch_is_not_applied_twice(spark, sf0001, chunks, job):
     if job == "serving":
         got = st.read("daily_sales", SERVING_SCHEMAS["daily_sales"])
     else:
-        got = spark.read.parquet(out)
+        got = streams.read_latest(spark, out) if job == "lake" else spark.read.parquet(out)
     assert rows(got.select(*expected.columns)) == rows(expected)
+
+
+@pytest.mark.parametrize("stopped_at", [1, 2])
+def test_lake_stream_stopped_while_writing_goes_on(spark, sf0001, chunks, monkeypatch, stopped_at):
+    folder = fresh("stopped-lake")
+    landing, out, ckpt = (os.path.join(folder, x) for x in ("landing", "out", "ckpt"))
+    for i, c in enumerate(chunks):
+        land(c, landing, i)
+    m = Model.from_folder(spark, sf0001)
+    items, pays = star.order_item_rollup(m.items), star.order_payment_rollup(m.payments)
+    write, calls = streams.sorted_overwrite, []
+
+    def stops(df, path, key):
+        calls.append(path)
+        if len(calls) == stopped_at:
+            broken = df.withColumn(key, F.raise_error(F.lit("stopped while writing")).cast("date"))
+            write(broken, path, key)
+        write(df, path, key)
+
+    def run():
+        streams.stream_lake_daily_orders(
+            landed_file_stream(spark, landing), items, pays, os.path.join(folder, "arrived"), out, ckpt)
+
+    monkeypatch.setattr(streams, "sorted_overwrite", stops)
+    with pytest.raises(Exception, match="stopped while writing"):
+        run()
+    run()
+    expected = lake.lake_daily_orders(m.fact_orders)
+    assert rows(streams.read_latest(spark, out).select(*expected.columns)) == rows(expected)
