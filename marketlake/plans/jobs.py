@@ -73,12 +73,13 @@ def silver_ingest(
     """Load the eight raw exports into typed silver tables, keeping every row.
 
     Known columns get their declared types, order and review times are
-    parsed, and each silver table replaces the previous one whole.
+    parsed, and each silver table replaces the previous one whole. Texts that
+    don't fit a declared type are kept in the column ``unread_values``.
     """
     def load(table: str):
         typed = _SILVER_TYPING.get(table, silver.silver_passthrough)
         return lambda: parquet_overwrite(
-            typed(read_source(spark, raw_dir, table, fmt)), _join(silver_dir, table)
+            typed(read_source(spark, raw_dir, table, fmt, keep_unread=True)), _join(silver_dir, table)
         )
 
     run_concurrently(load(t) for t in SOURCE_TABLES)

@@ -22,28 +22,44 @@ def source_path(source_dir: str, table: str, fmt: str = "parquet") -> str:
     return os.path.join(source_dir, f"{table}.{fmt}")
 
 
-def apply_declared_types(df: DataFrame, schema: T.StructType) -> DataFrame:
+#: The column that keeps texts which don't fit their declared types.
+UNREAD = "unread_values"
+
+
+def apply_declared_types(
+    df: DataFrame, schema: T.StructType, keep_unread: bool = False
+) -> DataFrame:
     """Cast the declared columns by name; keep column order and extra columns.
 
     A declared column missing from the input is added as a typed NULL so that
     downstream code sees one stable shape. Casts use ``try_cast``: a value
-    that does not fit becomes NULL instead of failing the whole load.
+    that does not fit becomes NULL instead of failing the whole load. With
+    ``keep_unread``, tables that come with texts for other types get the column
+    ``unread_values``, which maps column names to the texts that did not fit and
+    is NULL where all did.
     """
     declared = {f.name: f.dataType for f in schema.fields}
     fields = {f.name: f.dataType for f in df.schema.fields}
     if all(fields.get(n) == t for n, t in declared.items()):
         return df
     present = set(df.columns)
-    cols = []
+    cols, unread = [], []
     for name in df.columns:
         want = declared.get(name)
         if want is None or fields[name] == want:
             cols.append(df[name])
         else:
-            cols.append(df[name].try_cast(want).alias(name))
+            read = df[name].try_cast(want)
+            cols.append(read.alias(name))
+            if fields[name] == T.StringType():
+                lost = df[name].isNotNull() & read.isNull()
+                unread.append(F.when(lost, F.struct(F.lit(name).alias("column"), df[name].alias("text"))))
     for name, want in declared.items():
         if name not in present:
             cols.append(F.lit(None).cast(want).alias(name))
+    if keep_unread and unread and UNREAD not in present:
+        found = F.filter(F.array(*unread), lambda entry: entry.isNotNull())
+        cols.append(F.when(F.size(found) > 0, F.map_from_entries(found)).alias(UNREAD))
     return df.select(*cols)
 
 
@@ -53,7 +69,7 @@ def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_source(
-    spark: SparkSession, source_dir: str, table: str, fmt: str = "parquet"
+    spark: SparkSession, source_dir: str, table: str, fmt: str = "parquet", keep_unread: bool = False
 ) -> DataFrame:
     """One raw export with its declared column types applied by name."""
     path = source_path(source_dir, table, fmt)
@@ -65,7 +81,7 @@ def read_source(
         df = csv_scan(spark, path)
     else:
         raise ValueError(f"unsupported source format: {fmt}")
-    return apply_declared_types(df, RAW_SCHEMAS[table])
+    return apply_declared_types(df, RAW_SCHEMAS[table], keep_unread)
 
 
 def source_exists(spark: SparkSession, path: str) -> bool:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 import tempfile
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from marketlake.plans import jobs
-from marketlake.schemas import SOURCE_TABLES
+from marketlake.schemas import RAW_SCHEMAS, SOURCE_TABLES
 from marketlake.sources.csv import csv_write
-from marketlake.sources.raw import read_source
+from marketlake.sources.raw import UNREAD, apply_declared_types, read_source
 
 
 def rows(df):
@@ -32,9 +33,22 @@ def test_csv_exports_ingest_like_parquet(spark, odd):
     for t in SOURCE_TABLES:
         a = spark.read.parquet(os.path.join(from_csv, t))
         b = spark.read.parquet(os.path.join(from_parquet, t))
+        if UNREAD in a.columns:
+            assert a.where(F.col(UNREAD).isNotNull()).isEmpty(), t
+            a = a.drop(UNREAD)
         if t == "customers":
             assert a.columns[-1] == "loyalty_tier"
             a = a.drop("loyalty_tier")
         assert a.schema == b.schema, t
         assert rows(a) == rows(b), t
         assert report[t] == b.count()
+
+
+def test_texts_that_do_not_fit_their_type_are_kept(spark):
+    # Made-up item rows, two of them with values that are no numbers.
+    rows = [("a", "1", "9.50"), ("b", "first", "1e"), ("c", None, "")]
+    items = spark.createDataFrame(rows, "order_id string, item_seq string, price string")
+    typed = apply_declared_types(items, RAW_SCHEMAS["order_items"], keep_unread=True)
+    got = {r.order_id: (r.item_seq, r.price, r.unread_values) for r in typed.collect()}
+    assert got == {"a": (1, Decimal("9.50"), None), "b": (None, None, {"item_seq": "first", "price": "1e"}),
+                   "c": (None, None, {"price": ""})}
