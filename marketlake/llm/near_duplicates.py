@@ -144,10 +144,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     sketches = firsts.join(compared, "node", "left_semi").select("node", "bands", "sketch")
     sets = _sets_of(docs, compared, key, text, words).checkpoint()
 
-    stars = placed.where("node > head").select("head", "node").distinct()
+    stars = placed.where("node > head").select("head", "node").distinct().checkpoint()
     links = _confirmed(_near(stars, sketches, threshold), sets, threshold).checkpoint()
-    found = components(links, "low", "high")
-    rest = _across_components(placed, sketches, found, threshold)
+    found = components(links, "low", "high").checkpoint()
+    rest = _across_components(placed, stars, sketches, found, threshold)
     more = _confirmed(rest, sets, threshold)
     groups = components(links.union(more), "low", "high")
 
@@ -199,20 +199,24 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     return both.where(100 * shared >= threshold * (F.size("a") + F.size("b") - shared)).select("low", "high")
 
 
-def _across_components(placed, sketches, found, threshold) -> DataFrame:
+def _across_components(placed, stars, sketches, found, threshold) -> DataFrame:
     """Near pairs of one bucket that lie in different components.
 
+    Buckets with such pairs are those with a member apart from their first one.
     Members of a bucket are dealt into blocks of about ``BLOCK`` and each pair
     of blocks is one group of rows, so a group is bounded whatever the bucket.
     """
     least = threshold / 100 - MARGIN
     kind = sketches.schema["node"].dataType.simpleString()
-    members = (placed.join(found.select("node", "component"), "node", "left")
+    component_of = lambda end, name: found.select(F.col("node").alias(end), F.col("component").alias(name))
+    apart = (stars.join(component_of("head", "a"), "head", "left").join(component_of("node", "b"), "node", "left")
+             .where(F.coalesce("a", "head") != F.coalesce("b", "node")).select("head", "node"))
+    mixed_up = placed.join(apart, ["head", "node"], "left_semi").select("bucket").distinct()
+    members = (splittable_join(placed, mixed_up, ["bucket"], "left_semi")
+               .join(component_of("node", "component"), "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
-    mixed_up = (members.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"))
-                .where("a < b").select("bucket"))
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    dealt = (members.join(mixed_up, "bucket", "left_semi").withColumn("blocks", blocks)
+    dealt = (members.withColumn("blocks", blocks)
              .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("bucket", "node", "component", "own",
