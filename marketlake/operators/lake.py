@@ -327,6 +327,36 @@ def delivery_by_buyer_state(fact_orders: DataFrame, customers: DataFrame) -> Dat
     )
 
 
+def seller_delivery_kpis(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Delivered order rows, on-time share and mean days late per seller.
+
+    A delivered row counts once for each seller of its order (NULL is one),
+    however many items that seller has in it. On time means delivered on or before
+    the estimated date; without an estimate a row is not on time and 0 days late.
+    Order rows are summed per order first, so the join is on unique order ids.
+    """
+    delivered, estimated = "order_delivered_customer_date", "order_estimated_delivery_date"
+    per_order = (
+        orders.where(F.col(delivered).isNotNull())
+        .groupBy("order_id")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(day_of(delivered) <= day_of(estimated)).alias("on_time"),
+            F.sum(F.coalesce(days_late(delivered, estimated), F.lit(0))).alias("lag"),
+        )
+    )
+    sellers = items.select("order_id", "seller_id").distinct()
+    return (
+        sellers.join(per_order, "order_id")
+        .groupBy("seller_id")
+        .agg(
+            F.sum("n").alias("delivered_orders"),
+            (F.sum("on_time") / F.sum("n")).alias("on_time_rate"),
+            (F.sum("lag") / F.sum("n")).alias("avg_delivery_lag_days"),
+        )
+    )
+
+
 def cohort_retention(fact_orders: DataFrame, buyer: str = "customer_id") -> DataFrame:
     """Monthly cohorts: the share of each first-purchase month's buyers active later.
 

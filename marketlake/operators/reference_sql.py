@@ -372,6 +372,19 @@ SELECT state, count(*) AS delivered_orders, avg(delivered_on_time) AS on_time_ra
   avg(lag) AS avg_days_late, count(*) FILTER (WHERE lag > 0) AS late_orders
 FROM x GROUP BY state""")
 
+SELLER_DELIVERY_KPIS_SQL = with_fact_ctes("""
+, x AS (
+  SELECT s.seller_id,
+    coalesce(CAST(fo.order_delivered_customer_date AS DATE)
+             <= CAST(fo.order_estimated_delivery_date AS DATE), false) AS on_time,
+    greatest(0, coalesce(date_diff('day', CAST(fo.order_estimated_delivery_date AS DATE),
+                                   CAST(fo.order_delivered_customer_date AS DATE)), 0)) AS lag
+  FROM fo JOIN (SELECT DISTINCT order_id, seller_id FROM order_items) s ON fo.order_id = s.order_id
+  WHERE fo.order_delivered_customer_date IS NOT NULL)
+SELECT seller_id, count(*) AS delivered_orders, avg(CAST(on_time AS INT)) AS on_time_rate,
+  avg(lag) AS avg_delivery_lag_days
+FROM x GROUP BY seller_id""")
+
 COHORT_RETENTION_SQL = with_fact_ctes("""
 , m AS (SELECT DISTINCT customer_id AS b, CAST(date_trunc('month', purchase_date) AS DATE) AS month
         FROM fo WHERE purchase_date IS NOT NULL AND customer_id IS NOT NULL),
@@ -438,6 +451,7 @@ QUERY_SQL: dict[str, str] = {
     "payment_mix_daily": PAYMENT_MIX_DAILY_SQL,
     "seller_state_daily_sales": SELLER_STATE_DAILY_SALES_SQL,
     "delivery_by_buyer_state": DELIVERY_BY_BUYER_STATE_SQL,
+    "seller_delivery_kpis": SELLER_DELIVERY_KPIS_SQL,
     "cohort_retention": COHORT_RETENTION_SQL,
     "review_answer_times": REVIEW_ANSWER_TIMES_SQL,
 }

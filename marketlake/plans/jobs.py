@@ -20,7 +20,7 @@ from marketlake.schemas import (
     SERVING_SCHEMAS,
     SOURCE_TABLES,
 )
-from marketlake.sources.raw import read_source, source_exists
+from marketlake.sources.raw import UNREAD, read_source, source_exists
 from marketlake.sources.tables import (
     PERIOD,
     TableStore,
@@ -87,6 +87,29 @@ def silver_ingest(
     return row_counts(spark, [(t, tables[t]) for t in SOURCE_TABLES])
 
 
+def compare_silver(spark: SparkSession, silver_dir: str, other_dir: str) -> DataFrame:
+    """Compares the silver tables of two folders row by row.
+
+    Returns ``(table_name, rows, unmatched)``: the rows in ``silver_dir``, and the
+    rows of either table that are left when equal ones are paired one to one.
+    The column ``unread_values`` is not compared.
+    """
+    tables, others = SilverTables(spark, silver_dir), SilverTables(spark, other_dir)
+    out = None
+    for name in SOURCE_TABLES:
+        one, other = (t[name].drop(UNREAD) for t in (tables, others))
+        sides = one.withColumn("_side", F.lit(1)).unionByName(other.withColumn("_side", F.lit(-1)))
+        counted = (
+            sides.groupBy(*one.columns)
+            .agg(F.sum("_side").alias("more"), F.count_if(F.col("_side") == 1).alias("rows"))
+            .agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+                 F.coalesce(F.sum(F.abs("more")), F.lit(0)).alias("unmatched"))
+            .select(F.lit(name).alias("table_name"), "rows", "unmatched")
+        )
+        out = counted if out is None else out.unionByName(counted)
+    return out
+
+
 # silver -> gold
 def gold_build(spark: SparkSession, silver_dir: str, gold_dir: str) -> DataFrame:
     """Write the star schema and the lake's daily table from silver tables.

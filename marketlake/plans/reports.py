@@ -129,6 +129,11 @@ def delivery_by_buyer_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.delivery_by_buyer_state(m.dated_orders, m.customers)
 
 
+def seller_delivery_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _m(spark, source_dir)
+    return lake.seller_delivery_kpis(m.orders, m.items)
+
+
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.cohort_retention(_m(spark, source_dir).dated_orders)
 

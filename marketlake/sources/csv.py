@@ -9,7 +9,8 @@ same values.
 
 Multi-line CSV cannot be split inside a file, so each file is read by one
 task; write many moderate files (the writer keeps the DataFrame's
-partitioning) rather than one huge one.
+partitioning) rather than one huge one. Tables whose values hold no line
+breaks can be read with ``multi_line=False``, which splits files of any size.
 """
 
 from __future__ import annotations
@@ -48,6 +49,7 @@ def csv_scan(
     path: str,
     schema: T.StructType | None = None,
     infer_types: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read CSV written by :func:`csv_write` (or any RFC 4180 CSV with a header).
 
@@ -59,7 +61,7 @@ def csv_scan(
     """
     reader = (
         spark.read.option("header", "true")
-        .option("multiLine", "true")
+        .option("multiLine", multi_line)
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")

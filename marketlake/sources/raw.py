@@ -25,6 +25,9 @@ def source_path(source_dir: str, table: str, fmt: str = "parquet") -> str:
 #: The column that keeps texts which don't fit their declared types.
 UNREAD = "unread_values"
 
+#: Exports with text that people typed, which may hold line breaks.
+FREE_TEXT_TABLES = ("order_reviews",)
+
 
 def apply_declared_types(
     df: DataFrame, schema: T.StructType, keep_unread: bool = False
@@ -78,7 +81,7 @@ def read_source(
     elif fmt == "csv":
         from marketlake.sources.csv import csv_scan
 
-        df = csv_scan(spark, path)
+        df = csv_scan(spark, path, multi_line=table in FREE_TEXT_TABLES)
     else:
         raise ValueError(f"unsupported source format: {fmt}")
     return apply_declared_types(df, RAW_SCHEMAS[table], keep_unread)

@@ -12,6 +12,7 @@ from marketlake.plans import jobs
 from marketlake.schemas import RAW_SCHEMAS, SOURCE_TABLES
 from marketlake.sources.csv import csv_write
 from marketlake.sources.raw import UNREAD, apply_declared_types, read_source
+from marketlake.sources.tables import parquet_overwrite
 
 
 def rows(df):
@@ -44,6 +45,17 @@ def test_csv_exports_ingest_like_parquet(spark, odd):
         assert report[t] == b.count()
 
 
+def test_comparison_counts_rows_left_over(spark, odd):
+    folder = tempfile.mkdtemp(prefix="run-compare-")
+    one, other = os.path.join(folder, "one"), os.path.join(folder, "other")
+    jobs.silver_ingest(spark, odd, one)
+    jobs.silver_ingest(spark, odd, other)
+    sellers = spark.read.parquet(os.path.join(one, "sellers"))
+    parquet_overwrite(sellers.union(sellers.limit(1)), os.path.join(other, "sellers"))
+    got = {r.table_name: (r.rows, r.unmatched) for r in jobs.compare_silver(spark, one, other).collect()}
+    assert got == {t: (read_source(spark, odd, t).count(), int(t == "sellers")) for t in SOURCE_TABLES}
+
+
 def test_texts_that_do_not_fit_their_type_are_kept(spark):
     # Made-up item rows, two of them with values that are no numbers.
     rows = [("a", "1", "9.50"), ("b", "first", "1e"), ("c", None, "")]
