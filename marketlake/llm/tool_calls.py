@@ -71,31 +71,44 @@ def levels(calls: DataFrame, uses: DataFrame) -> DataFrame:
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
-    """One row per tool call with its place in the chat, its state and its JSON.
+    """All tool calls and all results, linked, with their place in the chat, their state and their JSON.
 
     ``calls`` has ``chat``, ``call``, ``turn``, ``name``, ``arguments`` (JSON text) and ``uses``
-    (identifiers of calls whose results it needs); ``results`` has ``chat``, ``call`` and
-    ``content``. ``schemas`` gives each tool's argument schema. Calls and results meet by
+    (identifiers of calls whose results it needs); ``results`` has ``chat``, ``call``, ``content``
+    and, if known, ``turn``. ``schemas`` gives each tool's argument schema. Calls and results meet by
     chat and identifier.
 
+    Each result has a row, with its call if there is one, and each call without a result has a row
+    too; so a call with several results has several rows, told apart by ``result_turn``.
+
     Sorting a chat by ``level``, ``turn`` and ``call`` puts each call after those it uses.
     ``state`` is ``ok`` or says what is wrong: no result, an unknown tool, arguments that are no
     JSON or don't fit the schema, or a circle of uses (``level`` is then NULL). ``message`` is the
     call with its result in canonical JSON, with unreadable arguments as text.
 
-    Rows without chat or identifier are left out. Of rows that repeat an
-    identifier the one of the earliest turn counts, and of results the least text.
+    Rows that can't be linked have no ``level``, and a state of their own: results of unknown calls
+    (``no call``), calls without chat or identifier (``no identifier``), and calls that repeat an
+    identifier (``repeated identifier``), of which the one of the earliest turn is linked.
     Uses of unknown calls are ignored.
     """
     workspace(calls.sparkSession)
-    calls = (calls.where("chat IS NOT NULL AND call IS NOT NULL").groupBy("chat", "call")
-             .agg(F.min(F.struct(F.coalesce("turn", F.lit(2**31 - 1)).alias("turn"), "name", "arguments", "uses")).alias("c"))
-             .select("chat", "call", "c.*").checkpoint())
-    results = results.groupBy("chat", "call").agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
-    uses = (calls.select("chat", "call", F.explode("uses").alias("used"))
-            .join(calls.select("chat", F.col("call").alias("used")), ["chat", "used"], "left_semi").checkpoint())
-    joined = (calls.drop("uses").join(levels(calls, uses), ["chat", "call"], "left")
-              .join(results, ["chat", "call"], "left"))
+    calls = calls.select("chat", "call", F.col("turn").cast("int").alias("turn"), "name", "arguments", "uses",
+                         F.monotonically_increasing_id().alias("row")).checkpoint()
+    first = (calls.where("chat IS NOT NULL AND call IS NOT NULL").groupBy("chat", "call")
+             .agg(F.min(F.struct(F.col("turn").isNull().alias("late"), "turn", "name", "arguments", "uses", "row")).alias("c"))
+             .select("chat", "call", "c.*").drop("late").checkpoint())
+    others = calls.join(first.select("row"), "row", "left_anti").withColumn("unlinked", F.when(
+        F.col("chat").isNull() | F.col("call").isNull(), "no identifier").otherwise("repeated identifier"))
+    uses = (first.select("chat", "call", F.explode("uses").alias("used"))
+            .join(first.select("chat", F.col("call").alias("used")), ["chat", "used"], "left_semi").checkpoint())
+    placed = first.drop("uses").join(levels(first, uses), ["chat", "call"], "left")
+    turn = F.col("turn").cast("int") if "turn" in results.columns else F.lit(None).cast("int")
+    results = results.select("chat", "call", turn.alias("result_turn"), "content", F.lit(True).alias("answered"))
+    # Results are on the left, where a join can split the many that one call may have.
+    joined = (results.join(placed, ["chat", "call"], "left")
+              .withColumn("unlinked", F.when(F.col("row").isNull(), "no call"))
+              .unionByName(placed.join(results, ["chat", "call"], "left_anti"), allowMissingColumns=True)
+              .unionByName(others.drop("uses"), allowMissingColumns=True).drop("row"))
     kind = calls.schema["chat"].dataType.simpleString()
 
     def written(batches):
@@ -109,7 +122,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
                     arguments, state = row["arguments"], "arguments are no JSON"
                 if row["name"] not in schemas:
                     state = "unknown tool"
-                state = state or fault(arguments, schemas[row["name"]])
+                state = row["unlinked"] or state or fault(arguments, schemas[row["name"]])
                 if row["level"] is None:
                     state = state or "circle of uses"
                 if not row["answered"]:
@@ -118,8 +131,9 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
                 messages.append(canonical({"id": row["call"], "name": row["name"], "arguments": arguments,
                                            "result": row["content"]}))
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("chat", "level", "turn", "call", "name")), pa.array(states), pa.array(messages)],
-                names=["chat", "level", "turn", "call", "name", "state", "message"])
+                [*(batch.column(c) for c in ("chat", "level", "turn", "call", "name", "result_turn")),
+                 pa.array(states, pa.string()), pa.array(messages, pa.string())],
+                names=["chat", "level", "turn", "call", "name", "result_turn", "state", "message"])
 
     return joined.mapInArrow(written, f"chat {kind}, level int, turn int, call string, name string, "
-                                      "state string, message string")
+                                      "result_turn int, state string, message string")

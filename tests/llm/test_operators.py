@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import json
 import math
 import os
 import random
@@ -177,6 +178,22 @@ def test_tool_calls_are_ordered_checked_and_written(spark):
     assert got[1, "b"].message == '{"arguments":{"x":2,"y":1},"id":"b","name":"add","result":"é"}'
 
 
+def test_no_tool_call_or_result_is_lost(spark):
+    # Calls and results made up for this test.
+    calls = spark.createDataFrame([
+        (1, "a", 3, "add", "{}", None), (1, "a", 1, "add", "{}", None), (1, "b", 4, "add", "{}", None),
+        (1, None, 5, "add", "{}", None), (None, "a", 6, "add", "{}", None),
+    ], "chat int, call string, turn int, name string, arguments string, uses array<string>")
+    results = spark.createDataFrame([
+        (1, "a", 2, "x"), (1, "a", 7, "y"), (1, "a", 7, "y"), (1, "z", 0, "hello"), (1, None, 8, None), (None, "a", 9, "w"),
+    ], "chat int, call string, turn int, content string")
+    got = link_tool_calls(calls, results, {"add": {}}).collect()
+    assert sorted(((r.state, r.turn, r.result_turn, json.loads(r.message)["result"]) for r in got), key=str) == sorted([
+        ("ok", 1, 2, "x"), ("ok", 1, 7, "y"), ("ok", 1, 7, "y"), ("no result", 4, None, None),
+        ("repeated identifier", 3, None, None), ("no identifier", 5, None, None), ("no identifier", 6, None, None),
+        ("no call", None, 0, "hello"), ("no call", None, 8, None), ("no call", None, 9, "w")], key=str)
+
+
 def test_empty_tables_give_empty_results(nothing):
     path = queries.ranks_file()
     for result in (near_duplicates(nothing), exact_duplicates(nothing), remove_repeated(nothing), judge_quality(nothing),
