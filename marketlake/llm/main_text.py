@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,9 +32,9 @@ summary table tbody td tfoot th thead tr ul
 #: Of these, the ones that are closed by their end tag only, and so hold what lies between.
 HOLDERS = BLOCKS - frozenset("p li dd dt hr td th tr h1 h2 h3 h4 h5 h6 html".split())
 #: Elements and roles that hold no part of the article.
-ASIDE = frozenset("nav footer aside form dialog menu head".split())
-ASIDE_ROLES = frozenset("navigation banner complementary contentinfo search dialog alert form menu".split())
-#: Words in a class or id that say the same.
+ASIDE = frozenset("nav footer aside dialog menu head".split())
+ASIDE_ROLES = frozenset("navigation banner complementary contentinfo search dialog alert menu".split())
+#: Words in a class or id that say the same, as a form does, unless the element holds the article.
 ASIDE_NAMES = frozenset("""
 ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
 consent cookie cookies disqus footer gdpr login masthead menu modal nav navbar navigation newsletter
@@ -41,6 +42,13 @@ notice notification pagination pager popup promo promotion related replies reply
 sidebar signup social sponsor sponsored subscribe subscription teaser toolbar widget
 """.split())
 
+#: Of these, the ones of what readers write, which may be longer than the article.
+REPLY_NAMES = frozenset("comment comments disqus replies reply respond".split())
+
+#: Without an article element elsewhere, more than this share of the page's text is the article; replies need more.
+MOST, MOST_OF_REPLIES = 0.5, 0.9
+#: Least share of the page's text that tells the main one of several article elements.
+MAIN = 0.25
 SHORT = 70
 LINKED = 0.5
 STOPPED = 0.25
@@ -60,10 +68,20 @@ class Block:
     text: str = ""
 
 
+@dataclass
+class Part:
+    """An element from its first block up to another; ``most`` is set if it is an aside with no larger share of the text."""
+    start: int
+    article: bool
+    most: float | None
+    end: int = 0
+
+
 def blocks(html: str) -> list[Block]:
     """The page's blocks of text in page order, white space made single."""
     found: list[Block] = []
-    holders: list[tuple[str, bool, bool]] = [("", False, False)]
+    parts: list[Part] = []
+    holders: list[tuple[str, bool, bool, Part]] = [("", False, False, Part(0, False, None))]
     current, links, done = Block(False, False), 0, 0
 
     def text_until(end: int) -> None:
@@ -84,34 +102,71 @@ def blocks(html: str) -> list[Block]:
         elif name in BLOCKS:
             found.append(current)
             links = 0
-            if name in HOLDERS:
-                if not tag[2]:
-                    _, outside, article = holders[-1]
-                    article = article or name in ("article", "main")
-                    outside = outside or _is_aside(name, tag[4], article)
-                    holders.append((name, outside, article))
-                elif any(name == held for held, _, _ in holders):
-                    while holders.pop()[0] != name:
-                        pass
-            _, outside, article = holders[-1]
-            if name not in HOLDERS and not tag[2]:
+            _, outside, article, _ = holders[-1]
+            if not tag[2]:
+                part = Part(len(found), name in ("article", "main"), _most_as_aside(name, tag[4]), len(found) + 1)
+                parts.append(part)
+                article = article or part.article
                 outside = outside or _is_aside(name, tag[4], article)
+                if name in HOLDERS:
+                    holders.append((name, outside, article, part))
+            elif name in HOLDERS and any(name == held for held, *_ in holders):
+                closed = ""
+                while closed != name:
+                    closed, _, _, part = holders.pop()
+                    part.end = len(found)
+                _, outside, article, _ = holders[-1]
             current = Block(outside, article)
     text_until(len(html))
     found.append(current)
+    for *_, part in holders:
+        part.end = len(found)
     for block in found:
         block.text = " ".join("".join(block.parts).split())
+    _leave_out_asides(found, parts)
     return [block for block in found if block.text]
 
 
+def _leave_out_asides(found: list[Block], parts: list[Part]) -> None:
+    """Marks the blocks of forms and of elements named as asides, but for those that hold the article."""
+    upto = [0, *accumulate(0 if block.outside else len(block.text) for block in found)]
+    size = lambda part: upto[part.end] - upto[part.start]
+    articles = [part for part in parts if part.article and part.most is None and size(part)]
+    main = max(articles, key=size, default=None)
+    if main and len(articles) > 1 and size(main) < MAIN * upto[-1]:
+        main = None
+    holds = lambda outer, inner: outer.start <= inner.start and inner.end <= outer.end
+    asides = [0] * (len(found) + 1)
+    for part in parts:
+        if part.most is None or (main and holds(part, main)):
+            continue
+        if size(part) <= part.most * upto[-1] or (main and not holds(main, part)):
+            asides[part.start] += 1
+            asides[part.end] -= 1
+    for block, around in zip(found, accumulate(asides)):
+        block.outside = block.outside or around > 0
+
+
+def _named(attributes: str, role: bool) -> set[str]:
+    """The words of an element's role, or of its class and id."""
+    return {word for kind, value in _NAMES.findall(attributes) if (kind.lower() == "role") == role
+            for word in re.split(r"[^a-z]+", value.lower())}
+
+
 def _is_aside(name: str, attributes: str, article: bool) -> bool:
-    if name in ASIDE or (name == "header" and not article):
-        return True
-    for kind, value in _NAMES.findall(attributes):
-        words = set(re.split(r"[^a-z]+", value.lower()))
-        if words & (ASIDE_ROLES if kind.lower() == "role" else ASIDE_NAMES) and name not in ("body", "html"):
-            return True
-    return False
+    """Whether an element is an aside whatever it holds."""
+    return (name in ASIDE or (name == "header" and not article)
+            or (name not in ("body", "html") and bool(_named(attributes, role=True) & ASIDE_ROLES)))
+
+
+def _most_as_aside(name: str, attributes: str) -> float | None:
+    """The largest share of the page's text with which an element is an aside by its name; None if it isn't named so."""
+    if name in ("body", "html"):
+        return None
+    words = _named(attributes, role=False) & ASIDE_NAMES
+    if words & REPLY_NAMES:
+        return MOST_OF_REPLIES
+    return MOST if words or name == "form" or "form" in _named(attributes, role=True) else None
 
 
 def decided(block: Block) -> bool | None:
@@ -128,6 +183,9 @@ def decided(block: Block) -> bool | None:
 def main_text(html: str) -> str:
     """The article of a page, its blocks parted by an empty line; empty if it has none.
 
+    Forms and elements whose class or id names an aside are left out, unless they
+    hold the page's main article or, where that isn't elsewhere, most of its text.
+
     The first pass decides blocks by where they stand, how much of them is
     links, their length and their share of stop words. In the second, each short
     undecided block is judged as the nearest decided one is, on a tie as the one

@@ -163,6 +163,19 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text("") == "" and main_text("<p") == ""
 
 
+@pytest.mark.parametrize("wrapper", ['form id="aspnetForm"', 'div class="content with-sidebar"', 'div class="post comments-open"'])
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_main_text_stays_when_what_holds_it_looks_like_an_aside(wrapper, element):
+    told = "It was the first day of the fair, and all of the town had come to see what was on show in the old hall."
+    reply = "I was there with my family and it was as good as they say, so we are going to be back in the summer."
+    page = f"""<body><nav><a href="/">Home</a></nav><{wrapper}><{element}><p>{told}<p>{told}</{element}>
+      <div class="sidebar"><p>{reply}</div></{wrapper.split()[0]}><footer>{told}</footer>"""
+    assert main_text(page) == f"{told}\n\n{told}"
+    replies = f'<body><{element}><p>{told}</{element}><div id="comments"><p>{reply}<p>{reply}</div><form><p>{reply}</form>'
+    assert main_text(replies) == told
+    assert main_text(f'<body><div class="ad"><p>{reply}</div><article><p>Short.</article>') == "Short."
+
+
 def test_tool_calls_are_ordered_checked_and_written(spark):
     # Calls made up for this test.
     calls = spark.createDataFrame([
