@@ -1,9 +1,10 @@
 """A hidden Markov language model over a whole corpus.
 
-Words fall into classes: each frequent word is one of its own, all others share
-a fixed number of classes by their hash. Hidden states give classes, and a class
-gives its words by their smoothed counts, so the model covers every word with
-tables of bounded size, and the probability of a text is exact.
+Hidden states give words, each word with a probability of its own in each state,
+so the probability of a text is exact. The first rounds of training find the
+states by classes of words: each frequent word is one of its own, all others share
+classes by their hash. A last round finds how often each state gives each word.
+What it finds is held for frequent words and joined to the texts for all others.
 """
 
 from __future__ import annotations
@@ -83,14 +84,27 @@ class Lexicon:
         self.words, self.counts, self.rank = words[order], counts[order], order
 
     def look_up(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's class, and its count or 0 if this lexicon doesn't hold it."""
-        shared = (OWN_CLASSES + mixed(found) % np.uint64(SHARED_CLASSES)).astype(np.uint16)
+        """Each token's code, and its count or 0 if this lexicon doesn't hold it.
+
+        A held word's code is its rank; others have ``HELD_WORDS`` or more, by their shared class.
+        """
+        shared = (HELD_WORDS + _shared(found)).astype(np.uint32)
         if not len(self.words):
             return shared, np.zeros(len(found), np.int64)
         at = np.minimum(np.searchsorted(self.words, found), len(self.words) - 1)
         held = self.words[at] == found
-        own = held & (self.rank[at] < OWN_CLASSES)
-        return np.where(own, self.rank[at], shared).astype(np.uint16), np.where(held, self.counts[at], 0)
+        return np.where(held, self.rank[at], shared).astype(np.uint32), np.where(held, self.counts[at], 0)
+
+    def classes(self) -> np.ndarray:
+        """The class of each code."""
+        out = np.zeros(HELD_WORDS + SHARED_CLASSES, np.uint16)
+        out[self.rank] = np.where(self.rank < OWN_CLASSES, self.rank, OWN_CLASSES + _shared(self.words))
+        out[HELD_WORDS:] = OWN_CLASSES + np.arange(SHARED_CLASSES)
+        return out
+
+
+def _shared(words: np.ndarray) -> np.ndarray:
+    return (mixed(words) % np.uint64(SHARED_CLASSES)).astype(np.int64)
 
 
 def _steps(classes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -144,10 +158,57 @@ def expected_counts(start, moves, gives, classes: list[np.ndarray]) -> np.ndarra
 
 
 def _sequences(batch: pa.RecordBatch) -> list[np.ndarray]:
-    return [np.frombuffer(value.as_buffer(), np.uint16) for value in batch.column("classes")]
+    return [np.frombuffer(value.as_buffer(), np.uint32) for value in batch.column("codes")]
+
 
+def _with_rare(codes: list[np.ndarray], rare: pa.Array, words: np.ndarray) -> list[np.ndarray]:
+    """The texts' codes, those of words that are not held replaced by ``HELD_WORDS`` and their place in ``words``.
 
-def train(sequences: DataFrame, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    ``words`` is sorted; a word that it lacks gets the place after its last.
+    """
+    flat = np.concatenate([*codes, np.zeros(0, np.uint32)])
+    found = rare.flatten().to_numpy().view(np.uint64)
+    at = np.searchsorted(words, found)
+    known = at < len(words)
+    known[known] = words[at[known]] == found[known]
+    flat[flat >= HELD_WORDS] = HELD_WORDS + np.where(known, at, len(words))
+    return np.split(flat, np.cumsum([len(c) for c in codes])[:-1])
+
+
+def word_states(texts: DataFrame, lexicon: Lexicon, model: tuple[np.ndarray, np.ndarray, np.ndarray]) -> DataFrame:
+    """``(word, s0, s1, ...)``: how often each state is expected to give each word of the texts."""
+    start, moves, gives = model
+    names = [f"s{i}" for i in range(STATES)]
+    by_rank = np.zeros(HELD_WORDS, np.uint64)
+    by_rank[lexicon.rank] = lexicon.words
+    held_gives = gives[lexicon.classes()[:HELD_WORDS]]
+
+    def found(batches):
+        def batch_of(words, given):
+            return pa.RecordBatch.from_arrays(
+                [pa.array(words.view(np.int64)), *(pa.array(given[:, i].astype(np.float32)) for i in range(STATES))],
+                names=["word", *names])
+
+        held = np.zeros((HELD_WORDS, STATES))
+        for batch in batches:
+            words = np.unique(batch.column("rare").flatten().to_numpy().view(np.uint64))
+            table = np.concatenate([held_gives, gives[OWN_CLASSES + _shared(words)]])
+            total = np.zeros((len(table), STATES))
+            codes = _with_rare(_sequences(batch), batch.column("rare"), words)
+            parts = [c[i:i + STRETCH] for c in codes for i in range(0, len(c), STRETCH)]
+            for i in range(0, len(parts), 2000):
+                total += expected_counts(start, moves, table, parts[i:i + 2000])[STATES + STATES**2:].reshape(-1, STATES)
+            held += total[:HELD_WORDS]
+            yield batch_of(words, total[HELD_WORDS:])
+        seen = held.sum(axis=1) > 0
+        yield batch_of(by_rank[seen], held[seen])
+
+    kinds = ", ".join(f"{name} float" for name in names)
+    return (texts.select("codes", "rare").mapInArrow(found, f"word bigint, {kinds}")
+            .groupBy("word").agg(*[F.sum(name).cast("float").alias(name) for name in names]))
+
+
+def train(sequences: DataFrame, class_of: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, move and class probabilities after a few rounds over all sequences.
 
     Long texts are trained on in stretches, all of which count; tasks send sums.
@@ -164,7 +225,7 @@ def train(sequences: DataFrame, shares: np.ndarray) -> tuple[np.ndarray, np.ndar
         def part(batches, model=(start, moves, gives)):
             total = np.zeros(STATES + STATES**2 + n * STATES)
             for batch in batches:
-                parts = [c[i:i + STRETCH] for c in _sequences(batch) for i in range(0, len(c), STRETCH)]
+                parts = [class_of[c[i:i + STRETCH]] for c in _sequences(batch) for i in range(0, len(c), STRETCH)]
                 for i in range(0, len(parts), 2000):
                     total += expected_counts(*model, parts[i:i + 2000])
             return total
@@ -200,58 +261,77 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     def coded(batches):
         for batch in small_batches(batches, "text"):
             found, bounds = tokens(batch.column("text"))
-            classes, known = lexicon.look_up(found)
+            codes, known = lexicon.look_up(found)
             row = np.repeat(np.arange(len(batch)), np.diff(bounds))
             log = np.where(known > 0, np.log10(known + SMOOTHING), 0)
-            shared = np.where(classes >= OWN_CLASSES, log, 0)
-            sums = [np.bincount(row, x, len(batch)) for x in (log, shared, known > 0)]
+            sums = [np.bincount(row, x, len(batch)) for x in (log, known > 0)]
             rare = known == 0
             spots = pa.array(np.concatenate([[0], np.cumsum(np.bincount(row[rare], minlength=len(batch)))]).astype(np.int32))
-            data = [classes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+            data = [codes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), batch.column("learnt"), pa.array(np.diff(bounds)), pa.array(data, pa.binary()),
-                 pa.array(sums[0]), pa.array(sums[1]), pa.array(sums[2].astype(np.int64)),
+                 pa.array(sums[0]), pa.array(sums[1].astype(np.int64)),
                  pa.ListArray.from_arrays(spots, pa.array(found[rare].view(np.int64)))],
-                names=["key", "learnt", "n_tokens", "classes", "log", "shared_log", "n_known", "rare"])
+                names=["key", "learnt", "n_tokens", "codes", "log", "n_known", "rare"])
 
-    texts = rows.mapInArrow(coded, f"key {kind}, learnt boolean, n_tokens bigint, classes binary, log double, "
-                                   "shared_log double, n_known bigint, rare array<bigint>")
+    texts = rows.mapInArrow(coded, f"key {kind}, learnt boolean, n_tokens bigint, codes binary, log double, "
+                                   "n_known bigint, rare array<bigint>")
     texts = texts.withColumn("row", F.monotonically_increasing_id()).checkpoint()
 
-    # Words that are not held: their counts come by a join, and each text gets their sum.
-    rare = (texts.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
-            .join(counts, "word", "left").groupBy("row")
-            .agg(F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_log"),
-                 F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("rare_known")))
-
-    mass = _class_mass(counts, lexicon)
-    start, moves, gives = train(texts.where("learnt").select("classes"), mass / mass.sum())
-    within = np.where(np.arange(len(mass)) < OWN_CLASSES, 0, np.log10(mass))
+    class_of = lexicon.classes()
+    mass = _class_mass(counts, lexicon, class_of)
+    learnt = texts.where("learnt")
+    model = train(learnt.select("codes"), class_of, mass / mass.sum())
+    start, moves, _ = model
+    names = [f"s{i}" for i in range(STATES)]
+    given = word_states(learnt, lexicon, model).join(counts, "word").checkpoint()
+    by_state = np.array([x or 0.0 for x in given.agg(*[F.sum(name) for name in names]).first()])
+    # An unseen word, and what smoothing adds to each word, falls to the states by their share of all tokens.
+    added = SMOOTHING * (by_state + 1) / (by_state + 1).sum()
+    whole = by_state + added * (size + 1)
+    held_given = np.zeros((HELD_WORDS, STATES))
+    if len(words):
+        frequent = given.where(F.col("n") >= int(held.min())).toPandas()
+        codes, known = lexicon.look_up(frequent["word"].to_numpy(np.int64).view(np.uint64))
+        held_given[codes[known > 0]] = frequent[names].to_numpy(np.float64)[known > 0]
+    held_gives = (held_given + added) / whole
+
+    # Words that are not held: what is known of them comes by a join.
+    rare = (texts.select("row", F.explode(F.array_distinct("rare")).alias("word")).join(given, "word")
+            .groupBy("row").agg(F.collect_list(F.struct("word", "n", *names)).alias("found")))
 
     def scored(batches):
         for batch in batches:
-            classes = _sequences(batch)
-            likely = forward(start, moves, gives, classes)
-            shared = [within[c].sum() for c in classes]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(likely - shared)], names=["row", "likely"])
+            found = batch.column("found").flatten()
+            words, first = np.unique(found.field("word").to_numpy().view(np.uint64), return_index=True)
+            rare_given = np.stack([found.field(name).to_numpy()[first] for name in names], axis=1)
+            codes = _with_rare(_sequences(batch), batch.column("rare"), words)
+            gives = np.concatenate([held_gives, (rare_given + added) / whole, [added / whole]])
+            times = np.append(found.field("n").to_numpy()[first], 0)
+            own = [c[c >= HELD_WORDS] - HELD_WORDS for c in codes]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), pa.array(forward(start, moves, gives, codes)),
+                 pa.array([float(np.log10(times[c] + SMOOTHING).sum()) for c in own]),
+                 pa.array([int((times[c] > 0).sum()) for c in own])], names=["row", "score", "rare_log", "rare_known"])
 
-    found = texts.select("row", "classes").mapInArrow(scored, "row bigint, likely double")
+    found = (texts.select("row", "codes", "rare").join(rare, "row", "left")
+             .withColumn("found", F.coalesce("found", F.array().cast(rare.schema["found"].dataType)))
+             .mapInArrow(scored, "row bigint, score double, rare_log double, rare_known bigint"))
     base = math.log10(total + SMOOTHING * (size + 1))
-    return (texts.drop("classes", "rare").join(found, "row").join(rare, "row", "left").select(
+    return texts.drop("codes", "rare").join(found, "row").select(
         F.col("key").alias(key), "learnt", "n_tokens",
-        (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        (F.col("n_known") + F.col("rare_known")).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("log") + F.coalesce("rare_log", F.lit(0.0)) - F.col("n_tokens") * base).alias("base_score"),
-        (F.col("likely") + F.col("shared_log") + F.coalesce("rare_log", F.lit(0.0))).alias("score")))
+        (F.col("log") + F.col("rare_log") - F.col("n_tokens") * base).alias("base_score"), "score")
 
 
-def _class_mass(counts: DataFrame, lexicon: Lexicon) -> np.ndarray:
+def _class_mass(counts: DataFrame, lexicon: Lexicon, class_of: np.ndarray) -> np.ndarray:
     """The smoothed count of each class; a shared one has an unseen word besides its own."""
     def part(batches):
         total = np.zeros(OWN_CLASSES + SHARED_CLASSES)
         for batch in batches:
-            classes, _ = lexicon.look_up(batch.column("word").to_numpy().view(np.uint64))
-            total += np.bincount(classes, batch.column("n").to_numpy() + SMOOTHING, len(total))
+            codes, _ = lexicon.look_up(batch.column("word").to_numpy().view(np.uint64))
+            total += np.bincount(class_of[codes], batch.column("n").to_numpy() + SMOOTHING, len(total))
         return total
 
     return summed(counts, part) + np.full(OWN_CLASSES + SHARED_CLASSES, SMOOTHING)

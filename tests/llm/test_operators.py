@@ -142,6 +142,21 @@ def test_language_model_base_score_equals_plain_counts(docs, rows):
         assert r.base_score == pytest.approx(want[r.doc_id]) and r.train_tokens == total and r.score < 0
 
 
+def test_language_model_learns_the_states_of_rare_words(spark):
+    # Two made-up languages whose rare words occur once each, and texts with more such words than are held.
+    draw = random.Random(3)
+    text = lambda side: " ".join(
+        f"{side}{draw.randrange(15)}" for i in range(40))
+    rows = [(i, f"{text(s)} {s}rare{i // 2} {text(s)}") for i in range(200) for s in "ab"[i % 2]]
+    rows += [(200 + i, " ".join(f"x{i}-{k}" for k in range(1000))) for i in range(300)]
+    left = "a1 a2 a3 a4 a5 a6 a7 a8 "
+    rows += [(1000 + i, f"{left}arare{i} {left}") for i in range(100)] + [(2000 + i, f"{left}brare{i} {left}") for i in range(100)]
+    got = {r.doc_id: r.score for r in score_texts(
+        spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 1000).collect()}
+    mean = lambda first: sum(got[first + i] for i in range(100)) / 100
+    assert mean(1000) > mean(2000) + 0.5
+
+
 def test_isotonic_pools_falling_neighbours():
     assert isotonic([0.1, 0.5, 0.3, 0.9], [1, 1, 3, 1]) == pytest.approx([0.1, 0.35, 0.35, 0.9])
 
