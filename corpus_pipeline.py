@@ -41,9 +41,10 @@ def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
 
     A document comes as often as the mix takes its words, to the nearest whole.
     Rows that repeat an id, or have none, each come as often as they do on average.
+    A document without words takes nothing from any share, and comes once.
     """
     taken = (mix_sources(docs).groupBy(F.col("doc_id").alias("id"))
-             .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("times"))
+             .agg(F.coalesce(F.round(F.try_divide(F.sum("taken"), F.sum("size"))), F.lit(1)).cast("int").alias("times"))
              .where("times > 0"))
     return (docs.join(taken, docs["doc_id"].eqNullSafe(taken["id"]))
             .select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), "times")))
