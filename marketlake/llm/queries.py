@@ -7,6 +7,7 @@ are given as hashes.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.byte_pairs import decode_ids, encode_texts
 from marketlake.llm.exact_duplicates import exact_duplicates
+from marketlake.llm.joins import splittable_join
 from marketlake.llm.language_model import score_texts
 from marketlake.llm.main_text import extract_main_text
 from marketlake.llm.mixing import mix_sources
@@ -21,6 +23,11 @@ from marketlake.llm.near_duplicates import near_duplicates
 from marketlake.llm.quality_classifier import score_quality
 from marketlake.llm.quality_rules import COUNTS, judge_quality
 from marketlake.llm.repeated_passages import remove_repeated
+from marketlake.llm.vector_codes import compress_vectors
+from marketlake.llm.vectors import on_grid
+from marketlake.llm.web_archives import archived_pages, read_archives, write_archives
+from marketlake.llm.whitening import whiten
+from marketlake.session import run_folder
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -92,3 +99,25 @@ def language_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def passages_removed(spark: SparkSession, source_dir: str) -> DataFrame:
     """What all documents lose and keep when passages of 50 repeated words go."""
     return remove_repeated(table(spark, source_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All complete embeddings on their 16 leading components, each with variance 1."""
+    return whiten(on_grid(table(spark, source_dir, "embeddings"), "embedding", steps=64, origin=1_000_000))
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All complete embeddings as codes of four bytes, with their errors, also summed per label."""
+    vectors = on_grid(table(spark, source_dir, "embeddings").select("vec_id", "label", "embedding"),
+                      "embedding", steps=1024)
+    codes, books = compress_vectors(vectors)
+    per_label = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return splittable_join(codes, per_label, ["label"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(",".join(map(str, books.ravel())).encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def archive_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All pages written to web archives and read back, with sizes and digests of their payloads."""
+    files = write_archives(table(spark, source_dir, "pages"), run_folder(spark, "archives"))
+    return archived_pages(read_archives(files)).drop("url")
