@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 # The one textual time layout the raw exports use for a valid value.
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-# Exact decimal used to read score text; wide enough for any summed score.
-SCORE_DECIMAL = "decimal(20,6)"
+# Exact decimal for score texts where the mean must be exact.
+SCORE_DECIMAL = "decimal(30,12)"
+_NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_WHITE = " \t\n\r\f\v"
 
 # Order statuses the snapshot family treats as a real sale ("booked").
 BOOKED_STATUSES = ("delivered", "shipped", "invoiced", "processing", "approved")
@@ -30,7 +32,7 @@ def parse_time(c: str | Column) -> Column:
     layout's exact digits. The wall-clock value is kept as written (parsed in the
     session time zone and shown back in it).
     """
-    text = F.btrim(col(c).cast("string"), F.lit(" \t\n\r\f\v"))
+    text = F.btrim(col(c).cast("string"), F.lit(_WHITE))
     exact = text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
     return F.when(exact, F.try_to_timestamp(text, F.lit(TIME_FORMAT)))
 
@@ -41,12 +43,26 @@ def day_of(c: str | Column) -> Column:
 
 
 def lenient_score(c: str | Column) -> Column:
-    """Score text read as a decimal number after trimming; NULL if it is not one.
+    """Score text read as a number after trimming white space; NULL if it is not one.
 
     ``'5.0'`` reads as 5 and ``' 4'`` as 4; ``'n/a'``, empty text and NULL give
     NULL. No range check is applied.
     """
-    return F.trim(col(c).cast("string")).try_cast(SCORE_DECIMAL)
+    text = F.btrim(col(c).cast("string"), F.lit(_WHITE))
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+
+
+def exact_score(c: str | Column) -> Column:
+    """As :func:`lenient_score`, as an exact decimal for means that are rounded exactly.
+
+    A number that the decimal can't hold in full stops the job with a message,
+    so that no score is dropped or rounded without notice.
+    """
+    text = F.btrim(col(c).cast("string"), F.lit(_WHITE))
+    exact = text.try_cast(SCORE_DECIMAL)
+    held = exact.isNotNull() & (exact.cast("double") == text.try_cast("double"))
+    too_long = F.raise_error(F.concat(F.lit(f"this score doesn't fit {SCORE_DECIMAL}: "), text))
+    return F.when(text.rlike(_NUMBER), F.when(held, exact).otherwise(too_long.cast(SCORE_DECIMAL)))
 
 
 def strict_score(c: str | Column) -> Column:
@@ -56,7 +72,7 @@ def strict_score(c: str | Column) -> Column:
     ``\\A`` and ``\\z`` anchor the whole text, so a trailing newline fails too.
     """
     text = col(c).cast("string")
-    return F.when(text.rlike(r"\A[0-9.]+\z"), text.try_cast(SCORE_DECIMAL))
+    return F.when(text.rlike(r"\A[0-9.]+\z"), text.try_cast("double"))
 
 
 def ratio_or_zero(n: str | Column, d: str | Column) -> Column:

@@ -46,7 +46,7 @@ def lake_daily_reviews(reviews: DataFrame) -> DataFrame:
     not a number is ignored, and a day with no numeric score gets NULL.
     """
     return reviews.groupBy(day_of("review_creation_date").alias("review_day")).agg(
-        F.avg(lenient_score("review_score").cast("double")).alias("avg_review")
+        F.avg(lenient_score("review_score")).alias("avg_review")
     )
 
 

@@ -128,7 +128,7 @@ FROM fo GROUP BY purchase_date"""
 
 _LAKE_REVIEWS = """
 SELECT CAST(review_creation_date AS DATE) AS review_day,
-  avg(CAST(TRY_CAST(trim(review_score) AS DECIMAL(20,6)) AS DOUBLE)) AS avg_review
+  avg(TRY_CAST(trim(review_score) AS DOUBLE)) AS avg_review
 FROM sr GROUP BY 1"""
 
 _LAKE_REPEAT = """

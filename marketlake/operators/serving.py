@@ -143,7 +143,7 @@ def serving_review_kpis(reviews: DataFrame, days: DataFrame) -> DataFrame:
     Only text made of digits and dots counts as a score; exactly ``'5'`` is a
     five-star. A day without reviews gives ``(0, 0, 0)``.
     """
-    score = strict_score("review_score").cast("double")
+    score = strict_score("review_score")
     agg = (
         reviews.withColumn("date_key", day_of("review_creation_date"))
         .where(F.col("date_key").isNotNull())
@@ -285,7 +285,7 @@ def seller_item_review_parts(
         parts = parts.join(per_order_reviews, "order_id", "left")
     else:
         parts = parts.withColumns(
-            {"score_sum": F.lit(None).cast("decimal(30,6)"), "score_n": F.lit(None).cast("long")}
+            {"score_sum": F.lit(None).cast("double"), "score_n": F.lit(None).cast("long")}
         )
     w = F.col("copies") * F.col("n")
     return parts.select(
@@ -294,7 +294,7 @@ def seller_item_review_parts(
         "seller_id",
         w.alias("pairs"),
         (F.col("copies") * F.col("price")).alias("gmv"),
-        (F.col("score_sum").cast("double") * w).alias("weighted_score"),
+        (F.col("score_sum") * w).alias("weighted_score"),
         (F.col("score_n") * w).alias("weighted_n"),
     )
 

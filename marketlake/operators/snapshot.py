@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.expressions import (
     BOOKED_STATUSES,
+    SCORE_DECIMAL,
     day_of,
     days_late,
     exact_ratio,
-    lenient_score,
+    exact_score,
 )
 
 
@@ -123,14 +124,14 @@ def snapshot_delivery_kpis(orders: DataFrame) -> DataFrame:
 def snapshot_review_kpis(reviews: DataFrame) -> DataFrame:
     """Reviews with a numeric score per review day (creation, else answer day).
 
-    Scores are read leniently after trimming; rows without a number are
+    Scores are read after trimming; rows without a number are
     dropped. The mean is exact, then rounded to 3 places.
     """
     rows = reviews.select(
         F.coalesce(
             day_of("review_creation_date"), day_of("review_answer_timestamp")
         ).alias("date"),
-        lenient_score("review_score").alias("score"),
+        exact_score("review_score").alias("score"),
     ).where(F.col("score").isNotNull())
     return review_kpis_from_sums(
         rows.groupBy("date").agg(
@@ -143,7 +144,7 @@ def review_kpis_from_sums(sums: DataFrame) -> DataFrame:
     """``(date, score_sum, n)`` -> ``(date, avg_review_score, n_reviews)``."""
     return sums.select(
         "date",
-        exact_ratio(F.col("score_sum"), F.col("n"), 3, 10, "decimal(30,6)").alias(
+        exact_ratio(F.col("score_sum"), F.col("n"), 3, 10, SCORE_DECIMAL).alias(
             "avg_review_score"
         ),
         F.col("n").cast("int").alias("n_reviews"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators import lake, serving, snapshot, star
+from marketlake.operators import complaints, geography, lake, serving, snapshot, star
 from marketlake.plans.model import Model
 
 
@@ -210,6 +210,22 @@ def family_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+# places and comments
+def freight_by_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _m(spark, source_dir)
+    return geography.freight_by_distance(
+        m.raw["purchase_orders"], m.items, m.customers, m.sellers, m.geolocation)
+
+
+def town_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _m(spark, source_dir)
+    return geography.town_spellings(m.customers, m.sellers, m.geolocation)
+
+
+def review_complaint_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    return complaints.review_complaint_words(_m(spark, source_dir).raw["order_reviews"])
+
+
 __all__ = [
     name
     for name, value in list(globals().items())

@@ -54,6 +54,17 @@ def partitioned_write(df: DataFrame, path: str, key: str) -> None:
     )
 
 
+def replace_partitions(df: DataFrame, path: str, key: str) -> None:
+    """Replace the folders of the ``key`` values in ``df`` and leave all others as they are."""
+    (
+        df.repartition(_parallelism(df.sparkSession), key)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(key)
+        .parquet(path)
+    )
+
+
 def partitioned_scan(
     spark: SparkSession, path: str, schema: T.StructType | None = None
 ) -> DataFrame:

@@ -19,7 +19,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions.expressions import day_of, lenient_score, parse_time
+from marketlake.functions.expressions import day_of, exact_score, parse_time
 from marketlake.operators import lake, serving, silver, star
 from marketlake.operators.snapshot import review_kpis_from_sums
 from marketlake.schemas import RAW_SCHEMAS, SERVING_SCHEMAS
@@ -249,7 +249,7 @@ def stream_snapshot_review_kpis(
         F.coalesce(
             day_of("review_creation_date"), day_of("review_answer_timestamp")
         ).alias("date"),
-        lenient_score("review_score").alias("score"),
+        exact_score("review_score").alias("score"),
     ).where(F.col("score").isNotNull())
     sums = kept.groupBy("date").agg(
         F.sum("score").alias("score_sum"), F.count(F.lit(1)).alias("n")

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.functions.expressions import geokey, lenient_score, parse_time, strict_score
-from marketlake.operators import lake, serving, silver, star
+from marketlake.operators import lake, serving, silver, snapshot, star
 from marketlake.plans.model import Model
 from marketlake.schemas import RAW_SCHEMAS
 from marketlake.sources.csv import csv_scan, csv_write, text_schema
@@ -180,3 +180,18 @@ def test_path_existence_by_listing(spark, sf0001):
     missing = os.path.join(tempfile.mkdtemp(prefix="run-"), "absent")
     assert source_exists(spark, present) and _listable(spark, present)
     assert not source_exists(spark, missing) and not _listable(spark, missing)
+
+
+def test_long_scores_count_in_full(spark):
+    """Scores are neither dropped for their size nor rounded."""
+    schema = "review_id string, order_id string, review_score string, review_creation_date timestamp, review_answer_timestamp timestamp"
+    day = dt.datetime(2023, 1, 1)
+    table = lambda *scores: spark.createDataFrame([("r", "o", s, day, None) for s in scores], schema)
+    long = table("1234567890123456", "0.1234567891", "\t3\n", "n/a", "NaN", "1d", None)
+    mean = (1234567890123456 + 0.1234567891 + 3) / 3
+    assert lake.lake_daily_reviews(long).first().avg_review == pytest.approx(mean, rel=1e-15)
+    kept = snapshot.snapshot_review_kpis(table("1234567.0004", "1234567.0005", "1e1", "+.5", "x")).first()
+    assert (str(kept.avg_review_score), kept.n_reviews) == ("617286.125", 4)
+    for score in ("1234567890123456789", "0.1234567890123"):
+        with pytest.raises(Exception, match="doesn't fit"):
+            snapshot.snapshot_review_kpis(table(score)).collect()
