@@ -9,10 +9,14 @@ reaches a threshold. The work goes in these steps:
    class from here on, so copies cost nothing more.
 2. Within each band bucket, every class is paired with the bucket's first.
    Pairs whose sketches come near the threshold are compared on full sets.
-3. Buckets whose classes are still in several components have the rest of
-   their pairs compared by sketch, in blocks of bounded size, and those near
-   the threshold again on full sets. So a large bucket neither lands in one
-   task nor gives a row for each of its pairs, and no pair goes unexamined.
+3. Buckets whose classes are still in several components are compared in blocks of
+   bounded size, by sketch and then on full sets, all within a task. A block
+   passes over pairs that are connected already, so it gives fewer links than it has members.
+4. Only in buckets of several blocks that are still not one component do blocks meet,
+   and only if one of them holds classes outside the bucket's largest component.
+
+So a large bucket neither lands in one task nor gives a row for each of its pairs,
+and no pair goes unexamined.
 
 Full sets decide every link. A pair at the threshold of 0.85 is missed with a
 probability below one in a million (no shared band in 25).
@@ -24,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.graph import components
@@ -144,14 +148,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     sketches = firsts.join(compared, "node", "left_semi").select("node", "bands", "sketch")
     sets = _sets_of(docs, compared, key, text, words).checkpoint()
 
-    stars = placed.where("node > head").select("head", "node").distinct().checkpoint()
-    links = _confirmed(_near(stars, sketches, threshold), sets, threshold).checkpoint()
-    found = components(links, "low", "high").checkpoint()
-    rest = _across_components(placed, stars, sketches, found, threshold)
-    more = _confirmed(rest, sets, threshold)
-    groups = components(links.union(more), "low", "high")
-
-    grouped = classes.join(groups, classes["first"] == groups["node"], "left").select(
+    stars = placed.where("node > head").select("head", "node").distinct()
+    links = _confirmed(_near(stars, sketches, threshold), sets, threshold)
+    found = (compared.join(components(links, "low", "high"), "node", "left")
+             .select("node", F.coalesce("component", "node").alias("component")).checkpoint())
+    held = sketches.join(sets, "node")
+    # Pairs with a bucket's first member have been compared.
+    others = placed.where("node > head").select("bucket", "node")
+    for deal in (_own_blocks, _meeting_blocks):
+        dealt = deal(others, found)
+        if dealt is not None:
+            found = _merged(found, _linked(dealt.join(held, "node"), threshold))
+
+    grouped = classes.join(found, classes["first"] == found["node"], "left").select(
         "shingles", F.coalesce("component", "first").alias("component"))
     return signed.join(grouped, "shingles", "left").select(
         F.col("node").alias(key), "n_shingles",
@@ -199,47 +208,93 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     return both.where(100 * shared >= threshold * (F.size("a") + F.size("b") - shared)).select("low", "high")
 
 
-def _across_components(placed, stars, sketches, found, threshold) -> DataFrame:
-    """Near pairs of one bucket that lie in different components.
+def _merged(found: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after links between some of them."""
+    whole = components(links, "low", "high").select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    return (found.join(whole, "component", "left")
+            .select("node", F.coalesce("whole", "component").alias("component")).checkpoint())
+
+
+def _still_apart(others: DataFrame, found: DataFrame) -> DataFrame:
+    """Members, with their components, of the buckets that hold several components."""
+    members = others.join(found, "node")
+    apart = members.groupBy("bucket").agg(
+        F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("members"))
+    return splittable_join(members, apart.where("a < b").select("bucket", "members"), ["bucket"])
+
+
+def _block_of(count: str) -> Column:
+    """A block of about ``BLOCK`` for a node, by its hash, if ``count`` are dealt."""
+    return F.pmod(F.xxhash64("node"), F.ceil(F.col(count) / BLOCK)).cast("int")
 
-    Buckets with such pairs are those with a member apart from their first one.
-    Members of a bucket are dealt into blocks of about ``BLOCK`` and each pair
-    of blocks is one group of rows, so a group is bounded whatever the bucket.
+
+def _own_blocks(others: DataFrame, found: DataFrame) -> DataFrame:
+    """Deals the members of buckets in several components into blocks that are each compared by themselves."""
+    return (_still_apart(others, found).withColumn("own", _block_of("members"))
+            .select("bucket", "node", "component", "own", F.col("own").alias("i"), F.col("own").alias("j")))
+
+
+def _meeting_blocks(others: DataFrame, found: DataFrame) -> DataFrame | None:
+    """Deals members into pairs of blocks, for buckets of several blocks; None if there are no such buckets.
+
+    Members of a bucket's largest component meet only those outside it: each is copied once per
+    block of the latter, which are few once most of a bucket is connected.
+    """
+    large = others.groupBy("bucket").count().where(f"count > {BLOCK}").select("bucket").checkpoint()
+    if large.isEmpty():
+        return None
+    members = _still_apart(splittable_join(others, large, ["bucket"], "left_semi"), found)
+    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("size"), F.first("members").alias("members"))
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("largest"))
+    placed = (splittable_join(members, largest, ["bucket"])
+              .withColumn("inside", F.col("component") == F.col("largest.component"))
+              .withColumn("most", F.col("largest.size")).withColumn("few", F.col("members") - F.col("most"))
+              .withColumn("blocks", F.ceil(F.col("most") / BLOCK).cast("int"))
+              .withColumn("all", F.col("blocks") + F.ceil(F.col("few") / BLOCK).cast("int"))
+              .withColumn("own", F.when(F.col("inside"), _block_of("most")).otherwise(F.col("blocks") + _block_of("few"))))
+    first = F.when(F.col("inside"), F.col("blocks")).otherwise(0)
+    return (placed.withColumn("other", F.explode(F.sequence(first, F.col("all") - 1)))
+            .select("bucket", "node", "component", "own",
+                    F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+
+
+def _linked(dealt: DataFrame, threshold: int) -> DataFrame:
+    """Links between components, found by comparing the members of each pair of blocks.
+
+    A pair is compared by sketch, then on its full sets, unless its components are connected by then.
     """
     least = threshold / 100 - MARGIN
-    kind = sketches.schema["node"].dataType.simpleString()
-    component_of = lambda end, name: found.select(F.col("node").alias(end), F.col("component").alias(name))
-    apart = (stars.join(component_of("head", "a"), "head", "left").join(component_of("node", "b"), "node", "left")
-             .where(F.coalesce("a", "head") != F.coalesce("b", "node")).select("head", "node"))
-    mixed_up = placed.join(apart, ["head", "node"], "left_semi").select("bucket").distinct()
-    members = (splittable_join(placed, mixed_up, ["bucket"], "left_semi")
-               .join(component_of("node", "component"), "node", "left")
-               .withColumn("component", F.coalesce("component", "node")))
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    dealt = (members.withColumn("blocks", blocks)
-             .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("bucket", "node", "component", "own",
-                     F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-             .join(sketches, "node"))
+    kind = dealt.schema["component"].dataType.simpleString()
 
     def compare(rows: list[pa.Table]):
-        table = pa.concat_tables(rows)
-        nodes, component, own = (table.column(c).to_numpy() for c in ("node", "component", "own"))
-        i, j = table.column("i")[0].as_py(), table.column("j")[0].as_py()
-        bucket = table.column("bucket")[0].as_py()
+        table = pa.concat_tables(rows).combine_chunks()
+        component, own = (table.column(c).to_numpy() for c in ("component", "own"))
+        i, j, bucket = (table.column(c)[0].as_py() for c in ("i", "j", "bucket"))
         sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(table), -1)
         bands = table.column("bands").combine_chunks().flatten().to_numpy().reshape(len(table), -1)
         band = int(np.flatnonzero(bands[0] == bucket)[0])
+        lists = table.column("set").combine_chunks()
+        shingles, ends = lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+        group = np.unique(component, return_inverse=True)[1]
         left, right = np.flatnonzero(own == i), np.flatnonzero(own == j)
+        low, high = [], []
         for at in left:
-            to = right[(component[right] != component[at]) & ((nodes[right] > nodes[at]) | (i != j))]
+            to = right[(group[right] != group[at]) & ((right > at) | (i != j))]
             to = to[similarities(sketch[at], sketch[to]) >= least]
             # A pair that shares an earlier band is compared there.
             to = to[~(bands[to, :band] == bands[at, :band]).any(axis=1)]
-            if len(to):
-                ends = np.sort(np.stack([np.broadcast_to(nodes[at], len(to)), nodes[to]]), axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array(ends[0]), pa.array(ends[1])], names=["low", "high"])
+            own_set = shingles[ends[at]:ends[at + 1]]
+            for other in to:
+                if group[other] == group[at]:
+                    continue
+                size = len(own_set) + ends[other + 1] - ends[other]
+                shared = len(np.intersect1d(own_set, shingles[ends[other]:ends[other + 1]], assume_unique=True))
+                if 100 * shared >= threshold * (size - shared):
+                    low.append(component[at])
+                    high.append(component[other])
+                    group[group == group[other]] = group[at]
+        if low:
+            yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], names=["low", "high"])
 
     def groups(batches):
         held, current = [], None
@@ -257,5 +312,6 @@ def _across_components(placed, stars, sketches, found, threshold) -> DataFrame:
         if held:
             yield from compare(held)
 
-    return (dealt.repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
+    columns = ["bucket", "i", "j", "own", "component", "bands", "sketch", "set"]
+    return (dealt.select(*columns).repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
             .mapInArrow(groups, f"low {kind}, high {kind}"))
