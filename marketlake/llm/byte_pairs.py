@@ -22,6 +22,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _FAST_SPLIT = r""" ?[^\W\d_]+|'(?:s|t|re|ve|m|ll|d)| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"""
 
 _NONE = np.int64(2**62)
+#: Bytes from which a piece is merged by itself: arrays pay off only for many pieces side by side.
+_LONG = 512
 #: Pieces whose ids a task remembers; then it starts anew.
 _REMEMBERED = 200_000
 
@@ -58,7 +60,9 @@ class Vocabulary:
         out: list = [(self.ranks[p],) if p in self.ranks else None for p in pieces]
         widths: dict[int, list[int]] = {}
         for i, ids in enumerate(out):
-            if ids is None:
+            if ids is None and len(pieces[i]) >= _LONG:
+                out[i] = self._merge_long(pieces[i])
+            elif ids is None:
                 widths.setdefault(1 << (len(pieces[i]) - 1).bit_length(), []).append(i)
         for width, members in widths.items():
             step = max(1, (1 << 16) // width)
@@ -122,6 +126,55 @@ class Vocabulary:
         return [tuple(flat[a:b]) for a, b in zip([0, *ends], ends)]
 
 
+    def _merge_long(self, piece: bytes) -> tuple[int, ...]:
+        """As :meth:`_merge` for one long piece, with the same tree as a plain list."""
+        n, rank, none = len(piece), self.ranks.get, int(_NONE)
+        width = 1 << (n - 1).bit_length()
+        tree = [none] * (2 * width)
+        tree[width:width + n - 1] = [rank(piece[i:i + 2], none) for i in range(n - 1)]
+        for node in range(width - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+
+        def put(at: int, value: int) -> None:
+            node = width + at
+            tree[node] = value
+            while node > 1:
+                node >>= 1
+                least = min(tree[2 * node], tree[2 * node + 1])
+                if tree[node] == least:
+                    break
+                tree[node] = least
+
+        while (least := tree[1]) < none:
+            node = 1
+            while node < width:
+                node *= 2
+                if tree[node] != least:
+                    node += 1
+            at = node - width
+            gone = after[at]
+            follows = after[at] = after[gone]
+            put(gone, none)
+            put(at, rank(piece[at:after[follows]], none) if follows < n else none)
+            if follows < n:
+                before[follows] = at
+            if at:
+                put(before[at], rank(piece[before[at]:follows], none))
+        ids, at = [], 0
+        while at < n:
+            ids.append(self.ranks[piece[at:after[at]]])
+            at = after[at]
+        return tuple(ids)
+
+    def decode(self, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+        """The bytes that each row of ids stands for, ``counts`` ids a row."""
+        starts = self.starts[ids]
+        found, ends = _gathered(self.bytes, starts, starts + self.lengths[ids])
+        joined, cuts = found.tobytes(), ends[np.concatenate([[0], np.cumsum(counts)])].tolist()
+        return pa.array([joined[a:b] for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
+
+
 @lru_cache(maxsize=1)
 def _splitter():
     """A function from a text to its pieces."""
@@ -147,17 +200,21 @@ def _gathered(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple
     return values[np.arange(upto[-1]) + np.repeat(starts - upto[:-1], lengths)], upto
 
 
-def encode_texts(docs: DataFrame, ranks_file: str, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks_file: str, text: str = "text", ids: str = "ids",
+                 decoded: str | None = None) -> DataFrame:
     """Adds the token ids of each whole text as the array column ``ids``.
 
+    With ``decoded``, also adds a column of that name with the bytes that the ids decode to, in
+    the same step; a task then loads the vocabulary once.
+
     ``ranks_file`` holds one base64 token and its rank a line; the session's
     machine reads it and sends it to the tasks. Every match of ``SPLIT`` is
     encoded on its own; special tokens' strings are ordinary text. A missing or
-    empty text has no ids. A column named as ``ids`` is replaced; others stay.
+    empty text has no ids. Columns named as new ones are replaced; others stay.
     """
     with open(ranks_file, "rb") as file:
         lines = file.read()
-    docs = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c != ids or c == text])
+    docs = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in (ids, decoded) or c == text])
 
     def encoded(batches):
         vocabulary, split = _vocabulary(lines), _splitter()
@@ -176,11 +233,15 @@ def encode_texts(docs: DataFrame, ranks_file: str, text: str = "text", ids: str
             at = np.fromiter(map(known.__getitem__, chain.from_iterable(pieces)), np.int64)
             flat, ends = _gathered(ids_of, ends_of[at], ends_of[at + 1])
             offsets = ends[np.cumsum([0, *map(len, pieces)])].astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("_row"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))],
-                names=["_row", "_ids"])
+            found = pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
+            if decoded:
+                found = pa.StructArray.from_arrays([found, vocabulary.decode(flat, np.diff(offsets))], ["ids", "bytes"])
+            yield pa.RecordBatch.from_arrays([batch.column("_row"), found], names=["_row", "_ids"])
 
-    return _mapped(docs, text, encoded, "array<int>", ids)
+    if not decoded:
+        return _mapped(docs, text, encoded, "array<int>", ids)
+    both = _mapped(docs, text, encoded, "struct<ids: array<int>, bytes: binary>", ids)
+    return both.withColumns({decoded: F.col(f"`{ids}`.bytes"), ids: F.col(f"`{ids}`.ids")})
 
 
 def decode_ids(docs: DataFrame, ranks_file: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
@@ -201,12 +262,7 @@ def decode_ids(docs: DataFrame, ranks_file: str, ids: str = "ids", decoded: str
                 column = batch.column("_text")
                 flat = column.flatten().to_numpy().astype(np.int64)
                 counts = np.array([len(x) if x.is_valid else 0 for x in column])
-                starts = vocabulary.starts[flat]
-                found, ends = _gathered(vocabulary.bytes, starts, starts + vocabulary.lengths[flat])
-                joined, cuts = found.tobytes(), ends[np.concatenate([[0], np.cumsum(counts)])].tolist()
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("_row"), pa.array([joined[a:b] for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())],
-                    names=["_row", "_ids"])
+                yield pa.RecordBatch.from_arrays([batch.column("_row"), vocabulary.decode(flat, counts)], names=["_row", "_ids"])
 
     return _mapped(docs, ids, bytes_of, "binary", decoded)
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.llm.stored import stored
 from marketlake.llm.sums import summed
 from marketlake.llm.text import Words, mixed, small_batches
 from marketlake.session import workspace
@@ -27,6 +28,8 @@ OWN_CLASSES, SHARED_CLASSES = 2000, 48
 #: Words whose counts every task holds; the counts of the rest are joined.
 HELD_WORDS = 1 << 18
 SMOOTHING = 0.1
+#: Steps of the expected counts that tasks send.
+GRAIN = 1 / 1024
 #: Tokens of a stretch that training looks at in one piece.
 STRETCH = 256
 #: The token after a text's last word.
@@ -176,7 +179,10 @@ def _with_rare(codes: list[np.ndarray], rare: pa.Array, words: np.ndarray) -> li
 
 
 def word_states(texts: DataFrame, lexicon: Lexicon, model: tuple[np.ndarray, np.ndarray, np.ndarray]) -> DataFrame:
-    """``(word, s0, s1, ...)``: how often each state is expected to give each word of the texts."""
+    """``(word, n, s0, s1, ...)``: how often each word occurs, and how often each state is expected to give it.
+
+    Tasks round the latter to ``GRAIN``, as most states give a word next to never.
+    """
     start, moves, gives = model
     names = [f"s{i}" for i in range(STATES)]
     by_rank = np.zeros(HELD_WORDS, np.uint64)
@@ -185,9 +191,12 @@ def word_states(texts: DataFrame, lexicon: Lexicon, model: tuple[np.ndarray, np.
 
     def found(batches):
         def batch_of(words, given):
+            # A word's expected counts add up to its occurrences.
+            times = np.rint(given.sum(axis=1)).astype(np.int64)
+            rounded = (np.rint(given / GRAIN) * GRAIN).astype(np.float32)
             return pa.RecordBatch.from_arrays(
-                [pa.array(words.view(np.int64)), *(pa.array(given[:, i].astype(np.float32)) for i in range(STATES))],
-                names=["word", *names])
+                [pa.array(words.view(np.int64)), pa.array(times), *(pa.array(rounded[:, i]) for i in range(STATES))],
+                names=["word", "n", *names])
 
         held = np.zeros((HELD_WORDS, STATES))
         for batch in batches:
@@ -204,8 +213,8 @@ def word_states(texts: DataFrame, lexicon: Lexicon, model: tuple[np.ndarray, np.
         yield batch_of(by_rank[seen], held[seen])
 
     kinds = ", ".join(f"{name} float" for name in names)
-    return (texts.select("codes", "rare").mapInArrow(found, f"word bigint, {kinds}")
-            .groupBy("word").agg(*[F.sum(name).cast("float").alias(name) for name in names]))
+    return (texts.select("codes", "rare").mapInArrow(found, f"word bigint, n bigint, {kinds}")
+            .groupBy("word").agg(F.sum("n").alias("n"), *[F.sum(name).cast("float").alias(name) for name in names]))
 
 
 def train(sequences: DataFrame, class_of: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -252,7 +261,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     """
     workspace(docs.sparkSession)
     rows = docs.select(F.col(key).alias("key"), F.coalesce(learn, F.lit(False)).alias("learnt"), F.col(text).alias("text"))
-    counts = word_counts(rows.where("learnt").select("text")).checkpoint()
+    counts = stored(word_counts(rows.where("learnt").select("text")), "word-counts")
     size, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     words, held = _frequent(counts)
     lexicon = Lexicon(words, held)
@@ -276,7 +285,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
 
     texts = rows.mapInArrow(coded, f"key {kind}, learnt boolean, n_tokens bigint, codes binary, log double, "
                                    "n_known bigint, rare array<bigint>")
-    texts = texts.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    texts = stored(texts.withColumn("row", F.monotonically_increasing_id()), "coded-texts")
 
     class_of = lexicon.classes()
     mass = _class_mass(counts, lexicon, class_of)
@@ -284,7 +293,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     model = train(learnt.select("codes"), class_of, mass / mass.sum())
     start, moves, _ = model
     names = [f"s{i}" for i in range(STATES)]
-    given = word_states(learnt, lexicon, model).join(counts, "word").checkpoint()
+    given = stored(word_states(learnt, lexicon, model), "word-states")
     by_state = np.array([x or 0.0 for x in given.agg(*[F.sum(name) for name in names]).first()])
     # An unseen word, and what smoothing adds to each word, falls to the states by their share of all tokens.
     added = SMOOTHING * (by_state + 1) / (by_state + 1).sum()
@@ -310,15 +319,17 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
             times = np.append(found.field("n").to_numpy()[first], 0)
             own = [c[c >= HELD_WORDS] - HELD_WORDS for c in codes]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(forward(start, moves, gives, codes)),
+                [*(batch.column(c) for c in carried), pa.array(forward(start, moves, gives, codes)),
                  pa.array([float(np.log10(times[c] + SMOOTHING).sum()) for c in own]),
-                 pa.array([int((times[c] > 0).sum()) for c in own])], names=["row", "score", "rare_log", "rare_known"])
+                 pa.array([int((times[c] > 0).sum()) for c in own])], names=[*carried, "score", "rare_log", "rare_known"])
 
-    found = (texts.select("row", "codes", "rare").join(rare, "row", "left")
+    carried = ["key", "learnt", "n_tokens", "log", "n_known"]
+    found = (texts.join(rare, "row", "left")
              .withColumn("found", F.coalesce("found", F.array().cast(rare.schema["found"].dataType)))
-             .mapInArrow(scored, "row bigint, score double, rare_log double, rare_known bigint"))
+             .mapInArrow(scored, f"key {kind}, learnt boolean, n_tokens bigint, log double, n_known bigint, "
+                                 "score double, rare_log double, rare_known bigint"))
     base = math.log10(total + SMOOTHING * (size + 1))
-    return texts.drop("codes", "rare").join(found, "row").select(
+    return found.select(
         F.col("key").alias(key), "learnt", "n_tokens",
         (F.col("n_known") + F.col("rare_known")).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),

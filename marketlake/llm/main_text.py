@@ -172,12 +172,15 @@ def _most_as_aside(name: str, attributes: str) -> float | None:
 def decided(block: Block) -> bool | None:
     """Whether the block is main text, by itself; None for a short block that doesn't say."""
     letters = len("".join(block.text.split()))
-    if block.outside or block.linked > LINKED * letters:
+    linked = block.linked > LINKED * letters
+    if block.outside or (linked and (not block.article or len(block.text) < SHORT)):
         return False
     if len(block.text) < SHORT:
         return None
     words = block.text.lower().split()
-    return block.article or sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= STOPPED * len(words)
+    prose = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= STOPPED * len(words)
+    # A paragraph of an article stays even if most of it is a link.
+    return prose or (block.article and not linked)
 
 
 def main_text(html: str) -> str:

@@ -165,13 +165,16 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: Column, label: str
     Returns ``key`` and ``score`` per row of ``docs``. Labels are taken from the rows
     of ``labels`` for which ``learn``, a condition on ``key``, holds, and matched by
     ``key``; NULL labels are left out. Scores depend on the whole text only. A
-    missing text is scored as an empty one.
+    missing text is scored as an empty one. Without any label to learn from, all scores are 0.5.
     """
     workspace(docs.sparkSession)
     measured = document_statistics(docs, key, text).checkpoint()
     known = (labels.where(learn).where(F.col(label).isNotNull())
              .select(F.col(key).alias("key"), F.col(label).cast("double").alias("label")))
-    model = fit(measured.join(known, "key"))
+    labelled = measured.join(known, "key")
+    if labelled.isEmpty():
+        return measured.select(F.col("key").alias(key), F.lit(0.5).alias("score"))
+    model = fit(labelled)
 
     def scored(batches):
         for batch in batches:

@@ -21,6 +21,16 @@ COMMON_WORDS = {
            "en": 0.014, "un": 0.012, "du": 0.011, "une": 0.010, "que": 0.010, "est": 0.009},
     "es": {"de": 0.058, "la": 0.037, "que": 0.030, "el": 0.027, "en": 0.026, "y": 0.025,
            "a": 0.018, "los": 0.015, "se": 0.012, "del": 0.011, "las": 0.010, "un": 0.010},
+    "it": {"di": 0.035, "e": 0.028, "che": 0.021, "la": 0.021, "il": 0.019, "in": 0.014,
+           "a": 0.014, "per": 0.013, "un": 0.012, "non": 0.010, "è": 0.010, "una": 0.009},
+    "pt": {"de": 0.048, "a": 0.034, "o": 0.030, "que": 0.028, "e": 0.028, "do": 0.018,
+           "da": 0.017, "em": 0.012, "um": 0.011, "os": 0.010, "para": 0.010, "não": 0.009},
+    "nl": {"de": 0.050, "van": 0.028, "het": 0.025, "een": 0.023, "en": 0.022, "in": 0.019,
+           "is": 0.012, "dat": 0.011, "op": 0.010, "te": 0.010, "met": 0.008, "voor": 0.008},
+    "pl": {"w": 0.030, "i": 0.024, "na": 0.017, "z": 0.015, "się": 0.015, "nie": 0.014,
+           "do": 0.012, "to": 0.011, "że": 0.010, "jest": 0.009, "o": 0.007, "a": 0.007},
+    "ru": {"и": 0.034, "в": 0.030, "не": 0.016, "на": 0.015, "что": 0.011, "с": 0.010,
+           "он": 0.008, "как": 0.008, "по": 0.008, "это": 0.007, "к": 0.006, "из": 0.006},
 }
 #: Shares of characters: lower-case and caseless letters, upper-case letters,
 #: digits, white space, sentence marks, and everything else.

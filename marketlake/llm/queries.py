@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.byte_pairs import decode_ids, encode_texts
+from marketlake.llm.byte_pairs import encode_texts
 from marketlake.llm.exact_duplicates import exact_duplicates
 from marketlake.llm.joins import splittable_join
 from marketlake.llm.language_model import score_texts
@@ -47,7 +47,7 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token counts of all documents, with hashes of their ids and of the decoded bytes."""
     docs = table(spark, source_dir, "documents").select("doc_id", "text")
-    coded = decode_ids(encode_texts(docs, ranks_file()).drop("text"), ranks_file())
+    coded = encode_texts(docs, ranks_file(), decoded="decoded")
     return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -13,19 +13,22 @@ from marketlake.session import workspace
 _TYPES = {"object": dict, "array": list, "string": str, "boolean": bool, "null": type(None)}
 
 
+def _is(value, kind: str) -> bool:
+    if kind in ("integer", "number"):
+        return isinstance(value, int if kind == "integer" else (int, float)) and not isinstance(value, bool)
+    return isinstance(value, _TYPES[kind])
+
+
 def fault(value, schema: dict, at: str = "arguments") -> str | None:
     """What is wrong with a value by a JSON schema, or None.
 
-    Knows ``type``, ``enum``, ``minimum``, ``maximum``, ``required``,
+    Knows ``type`` (one or a list), ``enum``, ``minimum``, ``maximum``, ``required``,
     ``properties``, ``additionalProperties: false`` and ``items``.
     """
     kind = schema.get("type")
-    if kind in ("integer", "number"):
-        right = isinstance(value, int if kind == "integer" else (int, float)) and not isinstance(value, bool)
-    else:
-        right = kind is None or isinstance(value, _TYPES[kind])
-    if not right:
-        return f"{at} is no {kind}"
+    kinds = kind if isinstance(kind, list) else [kind]
+    if kind is not None and not any(_is(value, k) for k in kinds):
+        return f"{at} is no {' or '.join(kinds)}"
     if "enum" in schema and value not in schema["enum"]:
         return f"{at} is none of the allowed values"
     if isinstance(value, (int, float)) and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
@@ -83,7 +86,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
 
     Sorting a chat by ``level``, ``turn`` and ``call`` puts each call after those it uses.
     ``state`` is ``ok`` or says what is wrong: no result, an unknown tool, arguments that are no
-    JSON or don't fit the schema, or a circle of uses (``level`` is then NULL). ``message`` is the
+    JSON, are nested too deeply or don't fit the schema, or a circle of uses (``level`` is then NULL). ``message`` is the
     call with its result in canonical JSON, with unreadable arguments as text.
 
     Rows that can't be linked have no ``level``, and a state of their own: results of unknown calls
@@ -115,14 +118,19 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
         for batch in batches:
             states, messages = [], []
             for row in batch.to_pylist():
-                state = None
+                state = wrong = None
                 try:
                     arguments = json.loads(row["arguments"] or "")
+                    canonical(arguments).encode()  # half a character escaped as JSON is no text
+                    if row["name"] in schemas:
+                        wrong = fault(arguments, schemas[row["name"]])
                 except ValueError:
                     arguments, state = row["arguments"], "arguments are no JSON"
+                except RecursionError:
+                    arguments, state = row["arguments"], "arguments are nested too deeply"
                 if row["name"] not in schemas:
                     state = "unknown tool"
-                state = row["unlinked"] or state or fault(arguments, schemas[row["name"]])
+                state = row["unlinked"] or state or wrong
                 if row["level"] is None:
                     state = state or "circle of uses"
                 if not row["answered"]:

@@ -358,7 +358,9 @@ def read_archives(files: DataFrame, file: str = "file") -> DataFrame:
     def packed(rows):
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
-    return (files.where(F.col(file).isNotNull()).select(file).repartition(F.col(file))
+    named = files.where(F.col(file).isNotNull()).select(file)
+    # A stated number of partitions stays; otherwise short names would all land in one task.
+    return (named.repartitionByRange(max(1, named.count()), file)
             .mapInArrow(read, "file string, start bigint, end bigint, headers map<string,string>, payload binary, "
                               "http_length bigint, gap string"))
 

@@ -16,13 +16,13 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from marketlake.llm import queries
-from marketlake.llm.byte_pairs import SPLIT, decode_ids, encode_texts
+from marketlake.llm.byte_pairs import SPLIT, Vocabulary, decode_ids, encode_texts
 from marketlake.llm.exact_duplicates import exact_duplicates
 from marketlake.llm.language_model import score_texts
 from marketlake.llm.main_text import main_text
 from marketlake.llm.mixing import mix_sources
 from marketlake.llm.near_duplicates import near_duplicates
-from marketlake.llm.quality_classifier import isotonic
+from marketlake.llm.quality_classifier import isotonic, score_quality
 from marketlake.llm.quality_rules import judge_quality
 from marketlake.llm.repeated_passages import remove_repeated
 from marketlake.llm.tool_calls import link_tool_calls
@@ -122,6 +122,25 @@ def test_token_ids_equal_the_library_and_decode_exactly(docs):
         assert r.ids == coder.encode_ordinary(r.text or "") and bytes(r.decoded) == (r.text or "").encode()
 
 
+def test_long_pieces_are_encoded_as_the_library_does():
+    path = queries.ranks_file()
+    with open(path, "rb") as file:
+        lines = file.read()
+    vocabulary = Vocabulary(lines)
+    coder = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    draw = random.Random(2)
+    pieces = ["a" * 40_000, "".join(draw.choice("etaoinsh") for _ in range(40_000)), "界" * 700 + "é" * 300, "ab" * 257]
+    got = vocabulary.encode([p.encode() for p in pieces])
+    assert [list(ids) for ids in got] == [coder.encode_ordinary(p) for p in pieces]
+
+
+def test_ids_and_their_bytes_come_from_one_step(docs):
+    path = queries.ranks_file()
+    both = encode_texts(docs, path, decoded="kept").select("ids", "kept", "text").collect()
+    assert all(bytes(r.kept) == (r.text or "").encode() for r in both)
+    assert sorted(r.ids for r in both) == sorted(r.ids for r in encode_texts(docs, path).collect())
+
+
 def test_mix_meets_its_targets(docs):
     got = mix_sources(docs).collect()
     for source in {r.source for r in got}:
@@ -228,3 +247,41 @@ def test_empty_tables_give_empty_results(nothing):
                    decode_ids(encode_texts(nothing, path), path), mix_sources(nothing),
                    score_texts(nothing, F.lit(True))):
         assert result.count() == 0
+    labels = nothing.select("doc_id", F.lit(1).alias("quality"))
+    assert score_quality(nothing, labels, F.lit(True)).count() == 0
+
+
+def test_scores_without_labels_are_even(docs):
+    scored = score_quality(docs, docs.limit(0).select("doc_id", F.lit(1).alias("quality")), F.lit(True)).collect()
+    assert len(scored) == docs.count() and {r.score for r in scored} == {0.5}
+
+
+def test_odd_arguments_stop_no_job(spark):
+    # Arguments made up for this test: half a character, very deep nesting, a type list.
+    texts = ['{"x": "\\ud83d"}', '{"x": ' + "[" * 100_000 + "]" * 100_000 + "}", '{"x": null}', '{"x": 1.5}', "[1]", None]
+    calls = spark.createDataFrame([(1, str(i), i, "add", t, None) for i, t in enumerate(texts)],
+                                  "chat int, call string, turn int, name string, arguments string, uses array<string>")
+    results = spark.createDataFrame([(1, str(i), "r") for i in range(len(texts))], "chat int, call string, content string")
+    schema = {"add": {"type": "object", "properties": {"x": {"type": ["integer", "null", "array", "string"]}}}}
+    got = {r.call: r.state for r in link_tool_calls(calls, results, schema).collect()}
+    assert got == {"0": "arguments are no JSON", "1": "arguments are nested too deeply", "2": "ok",
+                   "3": "arguments.x is no integer or null or array or string", "4": "arguments is no object",
+                   "5": "arguments are no JSON"}
+
+
+def test_prose_of_other_languages_stays(spark):
+    russian = ("В старом городе на берегу реки жил человек, который каждый день ходил на рынок и покупал хлеб. Он не "
+               "любил шум, но знал, что без людей в доме будет скучно. Иногда к нему приходили соседи, и они говорили о "
+               "погоде, о детях и о том, как быстро меняется жизнь. Вечером он читал книги у окна и смотрел на огни.")
+    italian = ("Nel vecchio porto della città i pescatori si svegliano prima del sole e preparano le reti per la "
+               "giornata. Il mercato apre alle sette e la gente arriva da tutti i quartieri per comprare il pesce "
+               "fresco. Una signora anziana racconta che da bambina veniva qui con il padre, e che allora le barche "
+               "erano molto più piccole di oggi.")
+    judged = judge_quality(spark.createDataFrame([(russian,), (italian,), (" ".join(f"x{i}q" for i in range(80)),)], "text string"))
+    assert [r.kept for r in judged.collect()] == [True, True, False]
+
+
+def test_linked_paragraphs_of_an_article_stay():
+    linked = "As the report said in full, <a href='/r'>the river rose by a metre in the night and the old bridge was closed to all of the traffic</a>."
+    page = f"<body><div><a href='/'>Home</a> <a href='/b'>All of the news that is in the paper for the day</a></div><article><p>{linked}</p><ul><li><a href='/c'>More on this</a></li></ul></article></body>"
+    assert main_text(page) == re.sub("<[^>]+>", "", linked)
