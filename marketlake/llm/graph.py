@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from marketlake.session import workspace
 
+#: Links that one task handles; fewer tasks write fewer small files in each round.
+TASK_LINKS = 500_000
+
 
 def components(links: DataFrame, a: str, b: str) -> DataFrame:
     """``(node, component)`` for each node of ``links``: the least node it can reach.
@@ -18,12 +21,17 @@ def components(links: DataFrame, a: str, b: str) -> DataFrame:
     of them. Nodes without a link have no row; NULL ends are ignored.
     """
     spark = links.sparkSession
+    least_tasks = spark.sparkContext.defaultParallelism
     workspace(spark)
     links = (links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
              .where(f"{a} IS NOT NULL AND {b} IS NOT NULL AND high > low").distinct().checkpoint())
     state = _state(links)
     while state[0]:
-        links = _to_least(_to_least(links, larger=True), larger=False).distinct().checkpoint()
+        tasks = max(least_tasks, state[0] // TASK_LINKS)
+        links = links.coalesce(tasks)
+        for larger in (True, False):
+            links = _to_least(links, larger).coalesce(tasks)
+        links = links.distinct().coalesce(tasks).checkpoint()
         before, state = state, _state(links)
         if state == before:
             break
