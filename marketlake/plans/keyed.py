@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions.expressions import parse_time
+from marketlake.functions.expressions import BOOKED_STATUSES, parse_time
 from marketlake.operators import silver, star
 from marketlake.plans.model import Model
 from marketlake.schemas import CONFORMED_FACT_ORDERS, ORDER_TIME_COLUMNS, RAW_SCHEMAS
@@ -66,6 +66,12 @@ def split_by_key(rows: DataFrame, keys: list[str], preference: Column) -> tuple[
     return judged.where("_kept").select(*columns), aside
 
 
+def preferred_orders(raw_orders: DataFrame) -> DataFrame:
+    """One typed row per order id: the row that the keyed warehouse keeps."""
+    texts = [f.name for f in RAW_SCHEMAS["purchase_orders"].fields]
+    return silver.silver_orders(split_by_key(raw_orders, ["order_id"], order_preference(texts))[0])
+
+
 def load_keyed_warehouse(store: TableStore, m: Model) -> DataFrame:
     """Write the order and item facts with unique keys, and the rows set aside; reports row counts.
 
@@ -107,13 +113,15 @@ def run_keyed_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 _VALID = "try_strptime(trim({}), '%Y-%m-%d %H:%M:%S')"
 _TEXTS = [f.name for f in RAW_SCHEMAS["purchase_orders"].fields]
 
-KEYED_ORDER_WAREHOUSE_SQL = f"""
-WITH ranked AS (
+_RANKED = f"""ranked AS (
   SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY
       {' + '.join(f"CAST({_VALID.format(c)} IS NOT NULL AS INT)" for c in ORDER_TIME_COLUMNS)} DESC,
       greatest({', '.join(_VALID.format(c) for c in EVENT_TIMES)}) DESC NULLS LAST,
       {', '.join(f'{c} ASC NULLS LAST' for c in _TEXTS)}) AS place
-  FROM purchase_orders),
+  FROM purchase_orders)"""
+
+KEYED_ORDER_WAREHOUSE_SQL = f"""
+WITH {_RANKED},
 i AS (SELECT order_id, count(*) AS n, count(DISTINCT seller_id) AS sellers, sum(price) AS price,
         sum(freight_value) AS freight
       FROM (SELECT DISTINCT ON (order_id, item_seq) * FROM order_items) GROUP BY order_id),
@@ -126,3 +134,20 @@ SELECT o.order_id, customer_id, CAST({_VALID.format('order_purchase_timestamp')}
                 <= {_VALID.format('order_estimated_delivery_date')}, false) AS INT) AS delivered_on_time
 FROM ranked o LEFT JOIN i ON o.order_id = i.order_id LEFT JOIN p ON o.order_id = p.order_id
 WHERE place = 1"""
+
+
+DELIVERY_TIME_CURVE_SQL = f"""
+WITH {_RANKED},
+o AS (SELECT customer_id, CAST({_VALID.format('order_purchase_timestamp')} AS DATE) AS a, order_status,
+        CAST({_VALID.format('order_delivered_customer_date')} AS DATE) AS b
+      FROM ranked WHERE place = 1 AND order_status IN {BOOKED_STATUSES}),
+k AS (SELECT state, a, b FROM o LEFT JOIN customers c ON o.customer_id = c.customer_id
+      WHERE a IS NOT NULL AND (order_status <> 'delivered' OR b IS NOT NULL)),
+x AS (SELECT state, b IS NOT NULL AS done,
+        greatest(0, date_diff('day', a, coalesce(b, (SELECT greatest(max(a), max(b)) FROM k)))) AS days FROM k),
+r AS (SELECT s.state, s.days, s.delivered, (SELECT count(*) FROM x
+        WHERE x.state IS NOT DISTINCT FROM s.state AND x.days >= s.days) AS at_risk
+      FROM (SELECT state, days, count(*) AS delivered FROM x WHERE done GROUP BY 1, 2) s)
+SELECT state, CAST(days AS INT) AS days, at_risk, delivered,
+  product(1 - delivered / at_risk) OVER (PARTITION BY state ORDER BY days) AS undelivered_share
+FROM r"""

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators import complaints, geography, lake, serving, snapshot, star
+from marketlake.operators import complaints, geography, history, lake, serving, snapshot, star
+from marketlake.plans.keyed import preferred_orders
 from marketlake.plans.model import Model
 
 
@@ -210,6 +211,26 @@ def family_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+# measures over time
+def rolling_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.rolling_active_customers(_m(spark, source_dir).orders)
+
+
+def delivery_time_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _m(spark, source_dir)
+    return history.delivery_time_curve(preferred_orders(m.raw["purchase_orders"]), m.customers)
+
+
+def seller_price_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _m(spark, source_dir)
+    return history.seller_price_periods(m.orders, m.items)
+
+
+def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _m(spark, source_dir)
+    return history.payment_reconciliation(m.orders, m.items, m.payments)
+
+
 # places and comments
 def freight_by_distance(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)
