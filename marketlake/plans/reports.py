@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators import complaints, geography, history, lake, serving, snapshot, star
+from marketlake.operators import baskets, complaints, geography, history, lake, serving, snapshot, star
 from marketlake.plans.keyed import preferred_orders
 from marketlake.plans.model import Model
 
@@ -231,6 +231,15 @@ def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.payment_reconciliation(m.orders, m.items, m.payments)
 
 
+def bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.bought_together(_m(spark, source_dir).items)
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _m(spark, source_dir)
+    return baskets.sales_cube(m.fact_orders, m.fact_items, m.customers, m.products)
+
+
 # places and comments
 def freight_by_distance(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir)

@@ -161,7 +161,6 @@ def _has_files(spark: SparkSession, path: str) -> bool:
 # 2. lake daily orders, kept current
 def stream_lake_daily_orders(
     stream: DataFrame,
-    items_rollup: DataFrame,
     payments_rollup: DataFrame,
     arrived_path: str,
     output_path: str,
@@ -172,7 +171,7 @@ def stream_lake_daily_orders(
 
     Each batch stores its rows, then recomputes only the purchase days it
     touched (late rows for old days included) from all rows stored so far,
-    joined with the static item and payment rollups, and swaps those days'
+    joined with the static payment rollup, and swaps those days'
     rows into the output, which :func:`read_latest` reads.
     """
     spark = stream.sparkSession
@@ -185,8 +184,7 @@ def stream_lake_daily_orders(
             return
         rows = _arrived_on_days(spark, arrived_path, days)
         fact = (
-            rows.join(items_rollup, "order_id", "left")
-            .join(payments_rollup, "order_id", "left")
+            rows.join(payments_rollup, "order_id", "left")
             .withColumn("delivered_on_time", star.on_time_flag())
         )
         _replace_day_rows(
@@ -301,3 +299,52 @@ def stream_hourly_orders(
         .option("checkpointLocation", checkpoint)
     )
     return _run(writer, available_now)
+
+
+# 6. reviews matched to deliveries, both arriving
+def stream_reviews_after_delivery(
+    orders: DataFrame,
+    reviews: DataFrame,
+    output_path: str,
+    checkpoint: str,
+    days: int = 30,
+    lateness: str = "2 days",
+    available_now: bool = True,
+):
+    """Match each review to the delivery of its order up to ``days`` days before it.
+
+    Either side may arrive first. Rows wait in state until the watermark, which
+    trails the slower side by ``lateness``, shows that no partner can come any
+    more, so state holds little more than the last ``days`` days. Repeated rows
+    are dropped before the join by the same rule. Rows without an order id, a
+    delivery or a creation time match nothing.
+    """
+    delivered = (
+        silver.silver_orders(orders)
+        .select("order_id", F.date_trunc("day", "order_delivered_customer_date").alias("delivered_at"))
+        .where("order_id IS NOT NULL AND delivered_at IS NOT NULL")
+        .withWatermark("delivered_at", lateness)
+        .dropDuplicates(["order_id", "delivered_at"])
+    )
+    created = (
+        silver.silver_reviews(reviews)
+        .select("review_id", F.col("order_id").alias("reviewed_order"), "review_score",
+                F.date_trunc("day", "review_creation_date").alias("created_at"))
+        .where("reviewed_order IS NOT NULL AND created_at IS NOT NULL")
+        .withWatermark("created_at", lateness)
+        .dropDuplicates(["review_id", "reviewed_order", "created_at"])
+    )
+    in_time = F.expr(
+        f"order_id = reviewed_order AND created_at >= delivered_at AND created_at <= delivered_at + INTERVAL {int(days)} DAYS"
+    )
+    matches = delivered.join(created, in_time).select(
+        "review_id", "order_id", F.to_date("delivered_at").alias("delivered_on"),
+        F.datediff("created_at", "delivered_at").alias("days_to_review"), "review_score",
+    )
+    writer = (
+        matches.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", output_path)
+        .option("checkpointLocation", checkpoint)
+    )
+    return _run(writer, available_now)

@@ -77,9 +77,9 @@ def test_lake_stream_restates_days_of_late_rows(spark, sf0001, chunks):
     folder = fresh("lake-stream")
     landing = os.path.join(folder, "landing")
     m = Model.from_folder(spark, sf0001)
-    items, pays = star.order_item_rollup(m.items), star.order_payment_rollup(m.payments)
+    pays = star.order_payment_rollup(m.payments)
     out = os.path.join(folder, "out")
-    args = (items, pays, os.path.join(folder, "arrived"), out, os.path.join(folder, "ckpt"))
+    args = (pays, os.path.join(folder, "arrived"), out, os.path.join(folder, "ckpt"))
     for i, c in enumerate(chunks[:3]):
         land(c, landing, i)
     streams.stream_lake_daily_orders(landed_file_stream(spark, landing), *args)
@@ -182,11 +182,11 @@ def test_replayed_batch_is_not_applied_twice(spark, sf0001, chunks, job):
             streams.stream_silver_orders(landed_file_stream(spark, landing), out, ckpt)
         expected = m.orders
     elif job == "lake":
-        items, pays = star.order_item_rollup(m.items), star.order_payment_rollup(m.payments)
+        pays = star.order_payment_rollup(m.payments)
 
         def run():
             streams.stream_lake_daily_orders(
-                landed_file_stream(spark, landing), items, pays,
+                landed_file_stream(spark, landing), pays,
                 os.path.join(folder, "arrived"), out, ckpt)
         expected = lake.lake_daily_orders(m.fact_orders)
     else:
@@ -214,7 +214,7 @@ def test_lake_stream_stopped_while_writing_goes_on(spark, sf0001, chunks, monkey
     for i, c in enumerate(chunks):
         land(c, landing, i)
     m = Model.from_folder(spark, sf0001)
-    items, pays = star.order_item_rollup(m.items), star.order_payment_rollup(m.payments)
+    pays = star.order_payment_rollup(m.payments)
     write, calls = streams.sorted_overwrite, []
 
     def stops(df, path, key):
@@ -226,7 +226,7 @@ def test_lake_stream_stopped_while_writing_goes_on(spark, sf0001, chunks, monkey
 
     def run():
         streams.stream_lake_daily_orders(
-            landed_file_stream(spark, landing), items, pays, os.path.join(folder, "arrived"), out, ckpt)
+            landed_file_stream(spark, landing), pays, os.path.join(folder, "arrived"), out, ckpt)
 
     monkeypatch.setattr(streams, "sorted_overwrite", stops)
     with pytest.raises(Exception, match="stopped while writing"):
@@ -234,3 +234,30 @@ def test_lake_stream_stopped_while_writing_goes_on(spark, sf0001, chunks, monkey
     run()
     expected = lake.lake_daily_orders(m.fact_orders)
     assert rows(streams.read_latest(spark, out).select(*expected.columns)) == rows(expected)
+
+
+def test_reviews_match_deliveries_whichever_arrives_first(spark):
+    """Made-up rows in two arrivals; the job is stopped between them and started again."""
+    folder = fresh("review-matches")
+    out, ckpt = os.path.join(folder, "out"), os.path.join(folder, "ckpt")
+    order = "order_id string, order_delivered_customer_date string"
+    review = "review_id string, order_id string, review_score string, review_creation_date string"
+    arrivals = [
+        ([("a", "2023-01-02 10:00:00"), ("a", "2023-01-02 10:00:00"), ("b", "2023-01-03 09:00:00"), ("e", "N/A"), (None, "2023-01-03 09:00:00")],
+         [("r1", "a", "5", "2023-01-02 00:00:00"), ("r2", "c", "4", "2023-01-05 00:00:00"), ("r9", None, "1", "2023-01-03 00:00:00")]),
+        ([("c", "2023-01-04 23:00:00"), ("a", "2023-01-02 10:00:00"), ("a", "2023-01-05 08:00:00"), ("d", "2023-01-06 00:00:00")],
+         [("r1", "a", "5", "2023-01-02 00:00:00"), ("r1", "b", "n/a", "2023-02-02 00:00:00"), ("r3", "b", "1", "2023-02-03 00:00:00"),
+          ("r4", "d", None, "2023-01-05 00:00:00"), ("r5", "a", "2", "2023-01-06 00:00:00"), ("r6", "e", "2", "2023-01-06 00:00:00")]),
+    ]
+
+    def stream(table):
+        return spark.readStream.schema(RAW_SCHEMAS[table]).option("recursiveFileLookup", "true").parquet(os.path.join(folder, table))
+
+    for i, (orders, reviews) in enumerate(arrivals):
+        for table, arrived, schema in (("purchase_orders", orders, order), ("order_reviews", reviews, review)):
+            land(spark.createDataFrame(arrived, schema), os.path.join(folder, table), i)
+        streams.stream_reviews_after_delivery(stream("purchase_orders"), stream("order_reviews"), out, ckpt)
+    streams.stream_reviews_after_delivery(stream("purchase_orders"), stream("order_reviews"), out, ckpt)
+    found = sorted((r.review_id, r.order_id, r.delivered_on.day, r.days_to_review, r.review_score) for r in spark.read.parquet(out).collect())
+    assert found == [("r1", "a", 2, 0, "5"), ("r1", "b", 3, 30, "n/a"), ("r2", "c", 4, 1, "4"),
+                     ("r5", "a", 2, 4, "2"), ("r5", "a", 5, 1, "2")]
