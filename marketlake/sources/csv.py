@@ -16,6 +16,7 @@ breaks can be read with ``multi_line=False``, which splits files of any size.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Spark turns a parsed field into NULL when it equals ``nullValue``, quoted
@@ -30,9 +31,18 @@ def csv_write(df: DataFrame, path: str) -> None:
 
     A value is quoted when it holds a quote, separator or line break, or is
     empty text (written ``""``); NULL is written as an empty unquoted field.
+    A text that is a single NUL character would come back as NULL, so writing it
+    fails with a message.
     """
+    texts = {f.name: f.dataType for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    kept = [
+        F.when(df[f"`{name}`"] == _NULL_MARKER, F.raise_error(F.lit(f"{name}: a lone NUL character can't be written as CSV")))
+        .otherwise(df[f"`{name}`"]).cast(texts[name]).alias(name)
+        if name in texts else df[f"`{name}`"]
+        for name in df.columns
+    ]
     (
-        df.write.mode("overwrite")
+        df.select(*kept).write.mode("overwrite")
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')

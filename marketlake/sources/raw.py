@@ -25,8 +25,11 @@ def source_path(source_dir: str, table: str, fmt: str = "parquet") -> str:
 #: The column that keeps texts which don't fit their declared types.
 UNREAD = "unread_values"
 
+#: Holds all decimals of a text, to tell whether a narrower type rounded it.
+WIDEST_DECIMAL = T.DecimalType(38, 18)
+
 #: Exports with text that people typed, which may hold line breaks.
-FREE_TEXT_TABLES = ("order_reviews",)
+FREE_TEXT_TABLES = ("order_reviews", "customers", "sellers", "geolocation")
 
 
 def apply_declared_types(
@@ -39,7 +42,8 @@ def apply_declared_types(
     that does not fit becomes NULL instead of failing the whole load. With
     ``keep_unread``, tables that come with texts for other types get the column
     ``unread_values``, which maps column names to the texts that did not fit and
-    is NULL where all did.
+    is NULL where all did. A number with more decimals than declared is rounded,
+    and its text kept there too.
     """
     declared = {f.name: f.dataType for f in schema.fields}
     fields = {f.name: f.dataType for f in df.schema.fields}
@@ -56,6 +60,8 @@ def apply_declared_types(
             cols.append(read.alias(name))
             if fields[name] == T.StringType():
                 lost = df[name].isNotNull() & read.isNull()
+                if isinstance(want, T.DecimalType):
+                    lost = lost | F.coalesce(df[name].try_cast(WIDEST_DECIMAL) != read, F.lit(False))
                 unread.append(F.when(lost, F.struct(F.lit(name).alias("column"), df[name].alias("text"))))
     for name, want in declared.items():
         if name not in present:

@@ -6,6 +6,7 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlake.plans import jobs
@@ -64,3 +65,25 @@ def test_texts_that_do_not_fit_their_type_are_kept(spark):
     got = {r.order_id: (r.item_seq, r.price, r.unread_values) for r in typed.collect()}
     assert got == {"a": (1, Decimal("9.50"), None), "b": (None, None, {"item_seq": "first", "price": "1e"}),
                    "c": (None, None, {"price": ""})}
+
+
+def test_rounded_decimals_are_kept(spark):
+    items = spark.createDataFrame([("a", "9.505"), ("b", "9.500"), ("c", "7")], "order_id string, price string")
+    typed = apply_declared_types(items, RAW_SCHEMAS["order_items"], keep_unread=True)
+    got = {r.order_id: (r.price, r.unread_values) for r in typed.collect()}
+    assert got == {"a": (Decimal("9.51"), {"price": "9.505"}), "b": (Decimal("9.50"), None), "c": (Decimal("7.00"), None)}
+
+
+def test_line_breaks_in_town_names_survive(spark):
+    folder = tempfile.mkdtemp(prefix="run-csv-lines-")
+    customers = spark.createDataFrame([("1", "p", "01234", "Porto\r\nAlegre", "RS"), ("2", "q", "01234", None, "RS")],
+                                      "customer_id string, customer_unique_id string, zip_prefix string, city string, state string")
+    csv_write(customers, os.path.join(folder, "customers.csv"))
+    assert rows(read_source(spark, folder, "customers", "csv")) == rows(customers)
+
+
+def test_a_lone_nul_is_not_written(spark):
+    folder = tempfile.mkdtemp(prefix="run-csv-nul-")
+    with pytest.raises(Exception, match="title: a lone NUL"):
+        csv_write(spark.createDataFrame([("\0",)], "title string"), os.path.join(folder, "reviews.csv"))
+    csv_write(spark.createDataFrame([("a\0",)], "title string"), os.path.join(folder, "reviews.csv"))
