@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import product
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.joins import look_up
@@ -62,14 +60,37 @@ def bought_together(items: DataFrame, paired_size: int = PAIRED_SIZE) -> DataFra
 CUT_BY = {"month": "all_months", "category": "all_categories", "state": "all_states"}
 
 
+def with_first_rows(rows: DataFrame, ids: list[str], columns: list[str]) -> DataFrame:
+    """Add ``first_in``: in which subsets of three ``columns`` the row is its id's first with its values there.
+
+    A subset is a number with a bit per column, and ``first_in`` has the bit of that number set. Three sort
+    orders have every subset as a beginning. A row carries only the bits from one order to the next.
+    """
+    rows, seen = rows.withColumn("first_in", F.lit(0)), set()
+    for turn in range(len(columns)):
+        order = columns[turn:] + columns[:turn]
+        in_order = Window.partitionBy(*ids).orderBy(*order)
+        first, subset, bits = F.row_number().over(in_order) == 1, 0, F.col("first_in")
+        for column in [None, *order]:
+            if column:
+                first = first | ~F.lag(column).over(in_order).eqNullSafe(F.col(column))
+                subset |= 1 << columns.index(column)
+            if subset not in seen:
+                bits = bits + F.when(first, 1 << subset).otherwise(0)
+                seen.add(subset)
+        rows = rows.withColumn("first_in", bits)
+    return rows
+
+
 def sales_cube(fact_orders: DataFrame, fact_items: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Items, orders, buyers and sales by purchase month, category and buyer's state, with all subtotals.
 
     In a subtotal the columns summed over are NULL and their ``all_...`` flag is true; a NULL with a false
     flag is a missing category or state. Distinct orders and buyers are exact in every row.
 
-    Rows are first reduced to one per order (and per buyer), month, category and state. These are dealt out by
-    order or buyer alone, so the eight ways to add up are formed and counted where the rows lie, without another shuffle.
+    Rows are first reduced to one per order (and per buyer), month, category and state. Sorting each order's and
+    buyer's rows shows which of them is the first in each of the eight ways to add up. Only rows summed by
+    month, category and state are then repeated for the eight ways, so that step doesn't grow with the orders.
     """
     amount = "decimal(38,2)"
     per_category = (look_up(fact_items.select("order_id", "item_seq", "product_id", "price"),
@@ -87,15 +108,18 @@ def sales_cube(fact_orders: DataFrame, fact_items: DataFrame, customers: DataFra
     sums = (F.sum("items").alias("items"), F.sum("gmv").cast(amount).alias("gmv"))
     counted = (pairs.select(*CUT_BY, F.explode(F.array(sold, bought)).alias("of")).select(*CUT_BY, "of.*")
                .where("id IS NOT NULL").groupBy("is_order", "id", *CUT_BY).agg(*sums).repartition("is_order", "id"))
-    ways = [F.struct(*(part for (column, flag), whole in zip(CUT_BY.items(), summed_over) for part in (
-        (F.lit(None) if whole else F.col(column)).cast("date" if column == "month" else "string").alias(column),
-        F.lit(whole).alias(flag)))) for summed_over in product([False, True], repeat=len(CUT_BY))]
-    keys = [*CUT_BY, *CUT_BY.values()]
-    return (counted.select("is_order", "id", "items", "gmv", F.explode(F.array(*ways)).alias("way"))
-            .select("is_order", "id", "items", "gmv", "way.*")
-            .groupBy("is_order", "id", *keys).agg(*sums)
-            .groupBy(*keys).agg(F.sum("items").alias("items"), F.count_if("is_order").alias("orders"),
-                                F.count_if(~F.col("is_order")).alias("buyers"), F.sum("gmv").cast(amount).alias("gmv")))
+    cells = (with_first_rows(counted, ["is_order", "id"], list(CUT_BY)).groupBy("is_order", "first_in", *CUT_BY)
+             .agg(*sums, F.count(F.lit(1)).alias("ids")))
+    ways = [F.struct(F.when(F.col("first_in").bitwiseAND(1 << way) != 0, F.col("ids")).otherwise(0).alias("ids"), *(
+        part for bit, (column, flag) in enumerate(CUT_BY.items()) for part in (
+            (F.col(column) if way >> bit & 1 else F.lit(None)).cast("date" if column == "month" else "string").alias(column),
+            F.lit(not way >> bit & 1).alias(flag)))) for way in range(2 ** len(CUT_BY))]
+    return (cells.select("is_order", "items", "gmv", F.explode(F.array(*ways)).alias("way"))
+            .select("is_order", "items", "gmv", "way.*")
+            .groupBy(*CUT_BY, *CUT_BY.values())
+            .agg(F.sum("items").alias("items"), F.sum(F.when(F.col("is_order"), F.col("ids")).otherwise(0)).alias("orders"),
+                 F.sum(F.when(F.col("is_order"), 0).otherwise(F.col("ids"))).alias("buyers"),
+                 F.sum("gmv").cast(amount).alias("gmv")))
 
 
 BOUGHT_TOGETHER_SQL = """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -35,3 +36,22 @@ def test_large_orders_count_like_small_ones(spark, paired_size):
 
 def test_no_items(spark):
     assert baskets.bought_together(spark.createDataFrame([], "order_id string, product_id string")).count() == 0
+
+
+def test_subtotals_are_not_formed_per_order_or_buyer(spark, sf0001):
+    """Repeating each order's and buyer's rows for all subtotals takes memory that grows with the orders."""
+    plan = reports.sales_cube(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"HashAggregate\(keys=\[([^]]*)\]", plan)
+    subtotals = [k for k in keys if "all_months#" in k]
+    assert subtotals and not any(re.search(r"\bid#", k) for k in subtotals)
+
+
+def test_buyers_with_rows_in_many_cells_count_once_in_each_subtotal(spark):
+    rows = [(b, m, c, s) for b in range(4) for m in (None, 1, 2) for c in (None, "x", "y") for s in (None, "p", "q")
+            if (b * 7 + (m or 0) * 5 + len(c or "") * 3 + len(s or "")) % 3 or b == 3]
+    table = spark.createDataFrame(rows, "id int, m int, c string, s string")
+    found = baskets.with_first_rows(table, ["id"], ["m", "c", "s"]).collect()
+    for way in range(8):
+        kept = [name for bit, name in enumerate("mcs") if way >> bit & 1]
+        cells = Counter(tuple(r[k] for k in ("id", *kept)) for r in found if r.first_in >> way & 1)
+        assert cells == Counter({tuple(r[k] for k in ("id", *kept)) for r in found}), kept
