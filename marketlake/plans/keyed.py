@@ -16,7 +16,7 @@ from marketlake.operators import silver, star
 from marketlake.plans.model import Model
 from marketlake.schemas import CONFORMED_FACT_ORDERS, ORDER_TIME_COLUMNS, RAW_SCHEMAS
 from marketlake.session import run_database, run_folder
-from marketlake.sources.tables import TableStore, row_counts, run_concurrently
+from marketlake.sources.tables import TableStore, parquet_overwrite, row_counts, run_concurrently
 
 #: Times of events; the estimated delivery is none.
 EVENT_TIMES = ORDER_TIME_COLUMNS[:4]
@@ -25,7 +25,7 @@ KEYED_TABLES = ("fact_orders", "fact_order_items", "orders_set_aside", "items_se
 
 def null_last(c: str) -> list[Column]:
     """Parts of a sort key that orders by ``c`` with NULL last."""
-    return [F.col(c).isNull(), F.col(c)]
+    return [F.col(c).isNull().alias(f"_no_{c}"), F.col(c)]
 
 
 def order_preference(texts: list[str]) -> Column:
@@ -38,38 +38,75 @@ def order_preference(texts: list[str]) -> Column:
     latest = F.greatest(*(F.unix_micros(typed[c]) for c in EVENT_TIMES))
     # An order without any event counts as the earliest.
     newest_first = -F.coalesce(latest, F.lit(-(2**62)))
-    return F.struct(-valid, newest_first, *(part for c in texts for part in null_last(c)))
+    return F.struct((-valid).alias("_valid_times"), newest_first.alias("_newest_first"),
+                    *(part for c in texts for part in null_last(c)))
 
 
-def split_by_key(rows: DataFrame, keys: list[str], preference: Column) -> tuple[DataFrame, DataFrame]:
-    """The preferred row of each key, and all rows set aside.
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` written as Parquet below the session's shared folder and read back, so that joins know their size."""
+    path = run_folder(rows.sparkSession, label)
+    parquet_overwrite(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def with_rank(rows: DataFrame, preference: Column, columns: list[str]) -> DataFrame:
+    """Add ``_rank``: the sort key ``preference``, then those of ``columns`` that it doesn't hold itself.
+
+    Different rows so have different ranks, and a rank holds its whole row.
+    """
+    held = rows.select(preference.alias("_rank")).schema["_rank"].dataType.names
+    return rows.withColumn("_rank", F.struct(preference.alias("_preference"), *(c for c in columns if c not in held)))
+
+
+def preferred_rows(rows: DataFrame, keys: list[str], preference: Column) -> DataFrame:
+    """The preferred row of each key without a NULL part.
+
+    The least rank brings its row along, so one partial aggregation is enough, however many rows a key has.
+    """
+    best = with_rank(rows, preference, rows.columns).dropna(subset=keys).groupBy(*keys).agg(F.min("_rank").alias("_best"))
+    others = best.schema["_best"].dataType.names
+    whole = F.col("_best")
+    return best.select(*((F.col(c) if c in keys else whole[c] if c in others else whole["_preference"][c]).alias(c)
+                         for c in rows.columns))
 
-    The latter have two more columns: ``reason`` (``repeated`` for further copies of the kept
-    row, ``superseded`` for other rows of its key, ``no key`` if a part of the key is NULL) and
-    ``copies``, as equal rows are stored once. Equal rows are
-    counted and the best row found by partial aggregation, and the join back can be split, so a
-    key may have any number of rows.
+
+def rows_set_aside(rows: DataFrame, keys: list[str], preference: Column) -> DataFrame:
+    """All rows but the preferred one of each key, with two more columns.
+
+    ``reason`` is ``repeated`` for further copies of the kept row, ``superseded`` for other rows
+    of its key, and ``no key`` if a part of the key is NULL. ``copies`` counts equal rows, which are stored once.
+
+    Keys with several rows are found by counting, and only their rows are compared. Equal rows are
+    counted by partial aggregation, and the joins can be split, so a key may have any number of rows.
     """
-    columns = rows.columns
-    distinct = (rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
-                .withColumns({"_rank": preference, "_key": F.struct(*keys)}))
+    columns, key = rows.columns, F.struct(*keys).alias("_key")
     whole = F.lit(True)
-    for key in keys:
-        whole = whole & F.col(key).isNotNull()
-    best = (distinct.where(whole).groupBy(*keys).agg(F.min("_rank").alias("_best"))
-            .select(F.struct(*keys).alias("_key"), "_best"))
-    judged = distinct.join(best, "_key", "left").withColumn("_kept", F.col("_rank").eqNullSafe(F.col("_best")) & whole)
+    for k in keys:
+        whole = whole & F.col(k).isNotNull()
+    several = stored(rows.where(whole).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+                     .where("rows > 1").select(key), "repeated-keys")
+    compared = rows.where(whole).select("*", key).join(several, "_key", "left_semi").select(*columns)
+    distinct = stored(compared.unionByName(rows.where(~whole)).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")),
+                      "compared-rows")
+    ranked = with_rank(distinct, preference, columns).select("*", key)
+    best = ranked.where(whole).groupBy("_key").agg(F.min("_rank").alias("_best"))
+    judged = (ranked.join(best, "_key", "left")
+              .withColumn("_kept", F.col("_rank").eqNullSafe(F.col("_best")) & whole))
     reason = F.when(~whole, "no key").when(F.col("_kept"), "repeated").otherwise("superseded")
-    aside = (judged.where(~F.col("_kept") | (F.col("copies") > 1))
-             .select(*columns, reason.alias("reason"),
-                     (F.col("copies") - F.when(F.col("_kept"), 1).otherwise(0)).alias("copies")))
-    return judged.where("_kept").select(*columns), aside
+    return (judged.where(~F.col("_kept") | (F.col("copies") > 1))
+            .select(*columns, reason.alias("reason"),
+                    (F.col("copies") - F.when(F.col("_kept"), 1).otherwise(0)).alias("copies")))
+
+
+def split_by_key(rows: DataFrame, keys: list[str], preference: Column) -> tuple[DataFrame, DataFrame]:
+    """The preferred row of each key, and all rows set aside."""
+    return preferred_rows(rows, keys, preference), rows_set_aside(rows, keys, preference)
 
 
 def preferred_orders(raw_orders: DataFrame) -> DataFrame:
     """One typed row per order id: the row that the keyed warehouse keeps."""
     texts = [f.name for f in RAW_SCHEMAS["purchase_orders"].fields]
-    return silver.silver_orders(split_by_key(raw_orders, ["order_id"], order_preference(texts))[0])
+    return silver.silver_orders(preferred_rows(raw_orders, ["order_id"], order_preference(texts)))
 
 
 def load_keyed_warehouse(store: TableStore, m: Model) -> DataFrame:
@@ -82,23 +119,26 @@ def load_keyed_warehouse(store: TableStore, m: Model) -> DataFrame:
     def any_order(table: str) -> Column:
         return F.struct(*(part for f in RAW_SCHEMAS[table].fields for part in null_last(f.name)))
 
-    raw = m.raw["purchase_orders"]
-    orders, orders_aside = split_by_key(
-        raw, ["order_id"], order_preference([f.name for f in RAW_SCHEMAS["purchase_orders"].fields]))
-    items, items_aside = split_by_key(m.items, ["order_id", "item_seq"], any_order("order_items"))
-    payments, payments_aside = split_by_key(
-        m.payments, ["order_id", "payment_sequential"], any_order("order_payments"))
-    fact = star.conformed_fact_orders(star.fact_orders(silver.silver_orders(orders), items, payments))
-    frames = {
-        "fact_orders": (fact, CONFORMED_FACT_ORDERS),
-        "fact_order_items": (star.fact_order_items(items), None),
-        "orders_set_aside": (orders_aside, None),
-        "items_set_aside": (items_aside, None),
-        "payments_set_aside": (payments_aside, None),
+    tables = {
+        "orders": (m.raw["purchase_orders"], ["order_id"],
+                   order_preference([f.name for f in RAW_SCHEMAS["purchase_orders"].fields])),
+        "items": (m.items, ["order_id", "item_seq"], any_order("order_items")),
+        "payments": (m.payments, ["order_id", "payment_sequential"], any_order("order_payments")),
     }
-    run_concurrently(
-        lambda name=name, df=df, schema=schema: store.replace_all(name, df, schema or df.schema, key=None)
-        for name, (df, schema) in frames.items())
+
+    def write_facts() -> None:
+        items = star.fact_order_items(preferred_rows(*tables["items"]))
+        store.replace_all("fact_order_items", items, items.schema, key=None)
+        # The totals are taken from the table just written, so the items are told apart only once.
+        fact = star.fact_orders(silver.silver_orders(preferred_rows(*tables["orders"])),
+                                store.read("fact_order_items", items.schema), preferred_rows(*tables["payments"]))
+        store.replace_all("fact_orders", star.conformed_fact_orders(fact), CONFORMED_FACT_ORDERS, key=None)
+
+    def write_aside(name: str) -> None:
+        aside = rows_set_aside(*tables[name])
+        store.replace_all(f"{name}_set_aside", aside, aside.schema, key=None)
+
+    run_concurrently([write_facts, *(lambda name=name: write_aside(name) for name in tables)])
     return row_counts(store.spark, [(t, store.spark.read.parquet(store.location(t))) for t in KEYED_TABLES])
 
 

@@ -58,3 +58,18 @@ def test_preference_among_conflicting_rows(spark):
     kept, aside = keyed.split_by_key(table, ["order_id"], keyed.order_preference(table.columns))
     assert sorted((r.order_id, r.status) for r in kept.collect()) == [("a", "kept"), ("b", "kept"), ("c", "kept")]
     assert {(r.reason, r.copies) for r in aside.collect()} == {("superseded", 1)} and aside.count() == 4
+
+
+def test_each_row_is_shuffled_once_to_find_those_kept(spark, sf0001):
+    """Joining the kept rows back to all rows would shuffle the whole table three times."""
+    rows = Sources(spark, sf0001)["purchase_orders"]
+    kept = keyed.split_by_key(rows, ["order_id"], keyed.order_preference(rows.columns))[0]
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
+def test_rows_that_differ_in_a_further_column_only(spark):
+    rows = spark.createDataFrame([("a", 1, "x"), ("a", 1, "y"), ("a", 1, "y"), ("b", 1, None)], "id string, n int, more string")
+    kept, aside = keyed.split_by_key(rows, ["id"], F.struct("n"))
+    assert sorted(tuple(r) for r in kept.collect()) == [("a", 1, "x"), ("b", 1, None)]
+    assert [tuple(r) for r in aside.collect()] == [("a", 1, "y", "superseded", 2)]
