@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import unicodedata
+from functools import cache
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.joins import look_up
-from marketlake.schemas import S, struct
 
 EARTH_RADIUS_KM = 6371
 BAND_KM = 100
@@ -91,14 +90,47 @@ def freight_by_distance(orders: DataFrame, items: DataFrame, customers: DataFram
                         F.try_divide(freight, price).alias("freight_share"))
 
 
-@F.pandas_udf(struct(("key", S), ("trimmed", S)))
-def _town(names: pd.Series) -> pd.DataFrame:
-    """What all spellings of a name have in common, and the name without surrounding white space."""
-    def key(name: str) -> str:
-        plain = unicodedata.normalize("NFD", name.lower())
-        return " ".join("".join(c for c in plain if unicodedata.category(c)[0] != "M").split())
+#: White space as Unicode has it, line breaks and separators included.
+_SPACE = r"[\x09-\x0d\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
 
-    return pd.DataFrame({"key": [key(n) for n in names], "trimmed": [n.strip() for n in names]})
+
+@cache
+def _accented() -> tuple[str, str]:
+    """All characters that are a base character with marks, or another form of it, and their base characters.
+
+    Korean syllables, which are made of several letters, are not among them.
+    """
+    pairs = []
+    for c in map(chr, (*range(0x80, 0xAC00), *range(0xF900, 0x30000))):
+        parts = unicodedata.normalize("NFD", c)
+        if parts != c and unicodedata.category(c)[0] != "M":
+            pairs.append((c, "".join(p for p in parts if unicodedata.category(p)[0] != "M")))
+    return "".join(c for c, _ in pairs), "".join(base for _, base in pairs)
+
+
+def _letters(syllable: Column) -> Column:
+    """The two or three letters of a Korean syllable; any other character as it is."""
+    at = F.ascii(syllable) - 0xAC00
+
+    def letter(first: int, n: int, number: Column) -> Column:
+        return F.get(F.array(*(F.lit(chr(first + i)) for i in range(n))), number.cast("int"))
+
+    last = F.when(at % 28 > 0, letter(0x11A8, 27, at % 28 - 1)).otherwise("")
+    parts = F.concat(letter(0x1100, 19, F.floor(at / 588)), letter(0x1161, 21, F.floor(at % 588 / 28)), last)
+    return F.when(at.between(0, 11171), parts).otherwise(syllable)
+
+
+def trimmed(name: str) -> Column:
+    """A name without surrounding white space."""
+    return F.regexp_replace(name, f"^{_SPACE}|{_SPACE}$", "")
+
+
+def spelling_key(name: str) -> Column:
+    """What all spellings of a name have in common: no case, accents or differences in white space."""
+    small = F.lower(name)
+    small = F.when(small.rlike("[\uac00-\ud7a3]"), F.array_join(F.transform(F.split(small, ""), _letters), "")).otherwise(small)
+    plain = F.regexp_replace(F.translate(small, *_accented()), r"\p{M}+", "")
+    return F.trim(F.regexp_replace(plain, _SPACE, " "))
 
 
 def town_spellings(*tables: DataFrame) -> DataFrame:
@@ -113,8 +145,9 @@ def town_spellings(*tables: DataFrame) -> DataFrame:
     for table in tables:
         part = table.where("city IS NOT NULL").select("state", "city")
         places = part if places is None else places.unionByName(part)
-    names = places.groupBy("state", "city").agg(F.count(F.lit(1)).alias("rows")).withColumn("name", _town("city"))
-    names = names.select("state", "city", "rows", "name.trimmed", F.struct("state", "name.key").alias("place"))
+    names = places.groupBy("state", "city").agg(F.count(F.lit(1)).alias("rows"))
+    names = names.select("state", "city", "rows", trimmed("city").alias("trimmed"),
+                         F.struct("state", spelling_key("city").alias("key")).alias("place"))
     best = names.groupBy("place").agg(F.min(F.struct(-F.col("rows"), "city", "trimmed")).alias("best"))
     return names.join(best, "place").select("state", "city", "rows", F.col("best.trimmed").alias("town"))
 
